@@ -74,6 +74,16 @@ def deliver(
 ) -> None:
     """Deliver all message files available now (resuming from the checkpoints)."""
     messages = stream_parquet(spark, messages_path, schemas.MESSAGE, max_files_per_trigger)
+    deliver_stream(spark, messages, folders, route)
+
+
+def deliver_stream(
+    spark: SparkSession,
+    messages: DataFrame,
+    folders: LakeFolders,
+    route: delivery.Route = delivery.route_by_release_date,
+) -> None:
+    """Deliver a streaming DataFrame of messages (``schemas.MESSAGE`` columns)."""
     run_available(
         log_stream(messages, route).writeStream.format("parquet").option("path", folders.log),
         folders.checkpoint("log"),
