@@ -29,13 +29,18 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType, StructField, StructType
 
 TEXT_FIELDS = ["track_id", "track_name", "artist", "album", "album_id", "album_release_date"]
 
-INSPECTION_TYPE = (
-    "struct<error_type:string,date_kind:string,"
-    + ",".join(f"{name}:string" for name in TEXT_FIELDS)
-    + ",duration_min:double,duration_text:string,genres:array<string>>"
+INSPECTION_TYPE = StructType(
+    [StructField("error_type", StringType()), StructField("date_kind", StringType())]
+    + [StructField(name, StringType()) for name in TEXT_FIELDS]
+    + [
+        StructField("duration_min", DoubleType()),
+        StructField("duration_text", StringType()),
+        StructField("genres", ArrayType(StringType())),
+    ]
 )
 
 _COLUMNS = ["error_type", "date_kind", *TEXT_FIELDS, "duration_min", "duration_text", "genres"]
@@ -101,7 +106,7 @@ def single_line(text) -> Column:
     return F.regexp_replace(c, "[\r\n]", " ")
 
 
-@pandas_udf("binary")
+@pandas_udf(BinaryType())
 def _decode_base64(texts: pd.Series) -> pd.Series:
     import base64
     import binascii

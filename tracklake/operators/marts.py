@@ -40,10 +40,14 @@ MONTHLY_COLUMNS = [
 
 # Longest first (NaN counts as longest, null as shortest), then a full
 # tie-break so equal durations are numbered the same way on every run.
-LONGEST_FIRST = [
-    F.col("duration_min").desc_nulls_last(),
-    *[F.col(c).asc_nulls_last() for c in ["track_id", "track_name", "artist", "album", "album_id"]],
-]
+TIE_BREAK = ["track_id", "track_name", "artist", "album", "album_id"]
+
+
+def longest_first() -> list:
+    return [
+        F.col("duration_min").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in TIE_BREAK],
+    ]
 
 
 def with_day(raw: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def with_day(raw: DataFrame) -> DataFrame:
 
 def longest_per_day(raw: DataFrame, k: int = 10) -> DataFrame:
     """Rows numbered 1..k per (year, month, day), longest first."""
-    window = Window.partitionBy("year", "month", "day").orderBy(*LONGEST_FIRST)
+    window = Window.partitionBy("year", "month", "day").orderBy(*longest_first())
     ranked = with_day(raw).withColumn("rank", F.row_number().over(window))
     return ranked.where(F.col("rank") <= k).select(*DAILY_COLUMNS)
 
@@ -76,7 +80,7 @@ def duration_per_month(raw: DataFrame) -> DataFrame:
 
 def longest_per_month(raw: DataFrame) -> DataFrame:
     """The single longest track of each release month, with the month's row count."""
-    window = Window.partitionBy("year", "month").orderBy(*LONGEST_FIRST)
+    window = Window.partitionBy("year", "month").orderBy(*longest_first())
     first = (
         raw.withColumn("_rank", F.row_number().over(window))
         .where(F.col("_rank") == 1)

@@ -34,8 +34,14 @@ def profile_partition_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The key profile, written as CSV sorted by section and key, then read back."""
     report = profile.profile_keys(_source(spark, folder))
     path = f"{new_work_dir(spark, 'profile')}/partition_key_profile"
-    report.orderBy("section", "key").write.option("header", True).csv(path)
-    return spark.read.option("header", True).schema("section string, key string, n long").csv(path)
+    csv_options = {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    report.orderBy("section", "key").write.options(**csv_options).csv(path)
+    return spark.read.options(**csv_options).schema("section string, key string, n long").csv(path)
 
 
 def key_report(spark: SparkSession, folder: str) -> DataFrame:

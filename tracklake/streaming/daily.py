@@ -26,7 +26,7 @@ STATE_SCHEMA = (
 def _top_k(rows: DataFrame, k: int) -> DataFrame:
     from pyspark.sql import Window
 
-    window = Window.partitionBy("year", "month", "day").orderBy(*marts.LONGEST_FIRST)
+    window = Window.partitionBy("year", "month", "day").orderBy(*marts.longest_first())
     return rows.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= k).drop(
         "_rank"
     )
