@@ -22,11 +22,15 @@ MONTHLY_PARTITIONS = ["year", "month"]
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace the partitions of ``df`` under ``path``, one file per partition.
 
-    Rows are clustered by the partition columns first, so each partition is
-    written by one task instead of one file per task and partition.
+    The marts hold at most ten rows per day, so rows are clustered by the
+    partition columns into as many tasks as the cluster runs at once: each
+    partition is one file, and partitions are written in parallel. (A
+    clustering without an explicit task count would let adaptive execution
+    merge the small output into one task that writes every file in turn.)
     """
+    writers = df.sparkSession.sparkContext.defaultParallelism
     (
-        df.repartition(*partition_cols)
+        df.repartition(writers, *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")

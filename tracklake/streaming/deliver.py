@@ -71,10 +71,24 @@ def deliver(
     folders: LakeFolders,
     route: delivery.Route = delivery.route_by_release_date,
     max_files_per_trigger: int | None = None,
+    writers_per_partition: int = 4,
 ) -> None:
     """Deliver all message files available now (resuming from the checkpoints)."""
     messages = stream_parquet(spark, messages_path, schemas.MESSAGE, max_files_per_trigger)
-    deliver_stream(spark, messages, folders, route)
+    deliver_stream(spark, messages, folders, route, writers_per_partition)
+
+
+def clustered_for_write(delivered: DataFrame, writers_per_partition: int) -> DataFrame:
+    """Cluster rows by (year, month) for the partitioned raw write, salted.
+
+    Each month goes to at most ``writers_per_partition`` tasks (chosen by a
+    hash of the message id), so a hot month that holds a large share of a
+    batch is written by several tasks, while a quiet month still yields at
+    most that many files per batch.
+    """
+    writers = delivered.sparkSession.sparkContext.defaultParallelism
+    salt = F.pmod(F.xxhash64("shard_id", "seq_no"), F.lit(writers_per_partition))
+    return delivered.repartition(writers, "year", "month", salt)
 
 
 def deliver_stream(
@@ -82,6 +96,7 @@ def deliver_stream(
     messages: DataFrame,
     folders: LakeFolders,
     route: delivery.Route = delivery.route_by_release_date,
+    writers_per_partition: int = 4,
 ) -> None:
     """Deliver a streaming DataFrame of messages (``schemas.MESSAGE`` columns)."""
     run_available(
@@ -90,7 +105,7 @@ def deliver_stream(
     )
     log = spark.readStream.schema(schemas.DELIVERY_LOG).parquet(folders.log)
     run_available(
-        log.where(F.col("error_type").isNull())
+        clustered_for_write(log.where(F.col("error_type").isNull()), writers_per_partition)
         .select("line", "year", "month")
         .writeStream.format("text")
         .partitionBy("year", "month")
