@@ -52,10 +52,12 @@ def key_counts(source: DataFrame) -> DataFrame:
 def profile_keys(source: DataFrame) -> DataFrame:
     """The full profile: one ``distinct_artists`` row (key null), then the key counts."""
     counts = key_counts(source)
-    distinct = counts.where(F.col("section") == "artist").agg(
+    # Counted over the same aggregate without a filter in between, so Spark
+    # reuses the aggregate's shuffle instead of scanning the source twice.
+    distinct = counts.agg(
         F.lit("distinct_artists").alias("section"),
         F.lit(None).cast("string").alias("key"),
-        F.count(F.lit(1)).alias("n"),
+        F.count_if((F.col("section") == "artist") & (F.col("n") > 0)).alias("n"),
     )
     return distinct.unionByName(counts)
 
@@ -174,7 +176,8 @@ def routing_key_counts(source: DataFrame) -> DataFrame:
     counts = source.groupBy(dates.routing_key("album_release_date").alias("routing_key")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    total = counts.agg(F.sum("n")).scalar()
+    # The row count of a Parquet source needs no column data.
+    total = source.agg(F.count(F.lit(1))).scalar()
     return counts.select("routing_key", "n", (F.col("n") / total).alias("share"))
 
 
