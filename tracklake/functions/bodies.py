@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, StringType, StructField, StructType
 
 TEXT_FIELDS = ["track_id", "track_name", "artist", "album", "album_id", "album_release_date"]
 
@@ -38,12 +38,15 @@ INSPECTION_TYPE = StructType(
     + [StructField(name, StringType()) for name in TEXT_FIELDS]
     + [
         StructField("duration_min", DoubleType()),
+        StructField("duration_nan", BooleanType()),
         StructField("duration_text", StringType()),
         StructField("genres", ArrayType(StringType())),
     ]
 )
 
-_COLUMNS = ["error_type", "date_kind", *TEXT_FIELDS, "duration_min", "duration_text", "genres"]
+_COLUMNS = [
+    "error_type", "date_kind", *TEXT_FIELDS, "duration_min", "duration_nan", "duration_text", "genres"
+]
 
 
 def _as_number(value):
@@ -81,7 +84,10 @@ def _inspect_one(body) -> tuple:
     genres = obj.get("genres")
     if not (isinstance(genres, list) and all(isinstance(g, str) for g in genres)):
         genres = None
-    return (None, date_kind, *texts, _as_number(raw_duration), duration_text, genres)
+    number = _as_number(raw_duration)
+    # Arrow turns a pandas NaN into null, so NaN travels as a flag.
+    is_nan = number is not None and math.isnan(number)
+    return (None, date_kind, *texts, None if is_nan else number, is_nan, duration_text, genres)
 
 
 @pandas_udf(INSPECTION_TYPE)
@@ -93,7 +99,14 @@ def _inspect_bodies(bodies: pd.Series) -> pd.DataFrame:
 def inspect_body(body) -> Column:
     """Struct describing a binary message body (see the module notes)."""
     c = F.col(body) if isinstance(body, str) else body
-    return _inspect_bodies(c)
+    raw = _inspect_bodies(c)
+    duration = F.when(raw["duration_nan"], F.lit(float("nan"))).otherwise(raw["duration_min"])
+    fields = [
+        duration.alias(name) if name == "duration_min" else raw[name].alias(name)
+        for name in _COLUMNS
+        if name != "duration_nan"
+    ]
+    return F.struct(*fields)
 
 
 def single_line(text) -> Column:

@@ -1,7 +1,9 @@
 """One-pass estimates with bounded memory, for lakes too large to count exactly.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): each
-  task keeps a fixed-size register array per group and the arrays merge.
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+  DataSketches): small sets are kept as exact coupon lists and large ones
+  as a fixed array of 2^16 registers (relative error about 0.4%), and the
+  sketches merge across tasks and micro-batches.
 * Quantiles use Spark's mergeable quantile summaries (``percentile_approx``).
 * Heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
   counters, the summaries add up across tasks, and every count is
@@ -20,14 +22,15 @@ from pyspark.sql import functions as F
 
 from tracklake.functions import numbers
 
-# Relative standard deviation asked of HyperLogLog++.
-DISTINCT_RSD = 0.01
+# log2 of the number of HyperLogLog registers per sketch.
+DISTINCT_LG_K = 16
 # Accuracy of the quantile summaries (relative rank error 1 / accuracy).
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct(values, rsd: float = DISTINCT_RSD):
-    return F.approx_count_distinct(values, rsd)
+def approx_distinct(values, lg_k: int = DISTINCT_LG_K):
+    """Estimated number of distinct non-null values (0 when there are none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_k)), F.lit(0)).cast("long")
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -56,7 +56,7 @@ def monthly_duration(messages: DataFrame) -> DataFrame:
 
 
 def approx_distinct_tracks(messages: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct track ids per routing key (fixed-size state)."""
+    """HyperLogLog estimate of distinct track ids per routing key (bounded state per key)."""
     payloads = delivered_payloads(messages).where(F.col("track_id").isNotNull())
     return payloads.groupBy("partition_key").agg(
         sketches.approx_distinct("track_id").alias("n_estimate")
