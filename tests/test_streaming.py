@@ -74,11 +74,14 @@ def test_daily_stream_batch_replay_is_idempotent(spark, tiny):
     )
     state = tempfile.mkdtemp(prefix="daily-state-") + "/state"
     sink = daily.merge_batch(state)
+    def snapshot():
+        rows_now = daily.read_daily(spark, state).collect()
+        return sorted((tuple("nan" if v != v else v for v in r) for r in rows_now), key=repr)
+
     sink(rows, 0)
-    once = daily.read_daily(spark, state).collect()
+    once = snapshot()
     sink(rows, 0)
-    twice = daily.read_daily(spark, state).collect()
-    assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, twice), key=repr)
+    assert snapshot() == once
 
 
 def test_parse_delivered_lines_keeps_text_partitions(spark, tiny):

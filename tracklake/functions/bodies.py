@@ -26,7 +26,7 @@ import json
 import math
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, StringType, StructField, StructType
@@ -90,23 +90,33 @@ def _inspect_one(body) -> tuple:
     return (None, date_kind, *texts, None if is_nan else number, is_nan, duration_text, genres)
 
 
-@pandas_udf(INSPECTION_TYPE)
-def _inspect_bodies(bodies: pd.Series) -> pd.DataFrame:
+def _inspect_batch(bodies: pd.Series) -> pd.DataFrame:
     rows = [_inspect_one(b) for b in bodies]
     return pd.DataFrame.from_records(rows, columns=_COLUMNS)
 
 
-def inspect_body(body) -> Column:
-    """Struct describing a binary message body (see the module notes)."""
-    c = F.col(body) if isinstance(body, str) else body
-    raw = _inspect_bodies(c)
+# Declared non-deterministic only so that the optimizer evaluates it once per
+# row instead of copying the call into every filter and projection that uses it.
+_inspect_bodies = pandas_udf(_inspect_batch, INSPECTION_TYPE).asNondeterministic()
+
+
+def with_inspected_body(df: DataFrame, body: str, out: str) -> DataFrame:
+    """``df`` plus column ``out``: the struct describing binary column ``body``.
+
+    The UDF result is materialized as its own column first; since it is
+    declared non-deterministic, Spark neither copies the call into later
+    filters nor re-evaluates it per field, so each body is decoded once.
+    """
+    raw_col = f"{out}__raw"
+    staged = df.withColumn(raw_col, _inspect_bodies(F.col(body)))
+    raw = F.col(raw_col)
     duration = F.when(raw["duration_nan"], F.lit(float("nan"))).otherwise(raw["duration_min"])
     fields = [
         duration.alias(name) if name == "duration_min" else raw[name].alias(name)
         for name in _COLUMNS
         if name != "duration_nan"
     ]
-    return F.struct(*fields)
+    return staged.withColumn(out, F.struct(*fields)).drop(raw_col)
 
 
 def single_line(text) -> Column:

@@ -29,7 +29,7 @@ BODY = "_body"
 
 
 def inspect(messages: DataFrame, data: str = "data") -> DataFrame:
-    return messages.withColumn(BODY, bodies.inspect_body(data))
+    return bodies.with_inspected_body(messages, data, BODY)
 
 
 def route_by_release_date(inspected: DataFrame) -> DataFrame:
