@@ -102,8 +102,10 @@ def producer_retries(messages: DataFrame) -> DataFrame:
     Exact redeliveries repeat a (shard, sequence) pair and add no copy. The
     first copy is the earliest arrival, then the smallest shard and sequence.
     """
+    # One shuffle on (data, sent_ts) serves both groupings below.
     copies = (
         messages.where(F.col("sent_ts").isNotNull())
+        .repartition("data", "sent_ts")
         .groupBy("data", "sent_ts", "shard_id", "seq_no")
         .agg(F.min("arrival_ts").alias("arrival_ts"), F.min("partition_key").alias("partition_key"),
              F.max("arrival_ts").alias("_last"))

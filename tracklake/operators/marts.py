@@ -78,16 +78,36 @@ def duration_per_month(raw: DataFrame) -> DataFrame:
     return add_duration_units(totals).select(*MONTHLY_COLUMNS)
 
 
+def longest_first_key():
+    """A struct that sorts ascending in the ``longest_first`` order.
+
+    Usable with ``min_by``, so "first row per group" is one aggregation with
+    map-side partial results rather than a window plus a join.
+    """
+    d = F.col("duration_min")
+    parts = [
+        d.isNull(),
+        F.coalesce(~F.isnan(d), F.lit(True)),
+        F.when(~F.isnan(d), -d),
+    ]
+    for c in TIE_BREAK:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+
+
 def longest_per_month(raw: DataFrame) -> DataFrame:
     """The single longest track of each release month, with the month's row count."""
-    window = Window.partitionBy("year", "month").orderBy(*longest_first())
-    first = (
-        raw.withColumn("_rank", F.row_number().over(window))
-        .where(F.col("_rank") == 1)
-        .select("year", "month", "track_id", "track_name", "artist", "album_id", "duration_min")
-    )
-    counts = raw.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_tracks"))
-    return first.join(counts, ["year", "month"])
+    first = F.min_by(
+        F.struct("track_id", "track_name", "artist", "album_id", "duration_min"), longest_first_key()
+    )
+    return raw.groupBy("year", "month").agg(
+        first.alias("_first"), F.count(F.lit(1)).alias("n_tracks")
+    ).select(
+        "year",
+        "month",
+        *[F.col(f"_first.{c}").alias(c) for c in ["track_id", "track_name", "artist", "album_id", "duration_min"]],
+        "n_tracks",
+    )
 
 
 def month_activity(raw: DataFrame) -> DataFrame:
