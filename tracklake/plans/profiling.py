@@ -39,6 +39,7 @@ def profile_partition_keys(spark: SparkSession, folder: str) -> DataFrame:
         "escape": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
+        "multiLine": True,
     }
     report.orderBy("section", "key").write.options(**csv_options).csv(path)
     return spark.read.options(**csv_options).schema("section string, key string, n long").csv(path)
