@@ -19,8 +19,10 @@ def test_restart_adds_only_new_files(spark, tiny):
     first = messages.where(F.col("seq_no") % 2 == 0)
     second = messages.where(F.col("seq_no") % 2 == 1)
     first.write.parquet(topic)
-    deliver.deliver(spark, topic, folders)
-    deliver.deliver(spark, topic, folders)  # nothing new: nothing added
+    report = deliver.deliver(spark, topic, folders)
+    assert report.rows == first.count() == report.delivered + report.diverted
+    again = deliver.deliver(spark, topic, folders)  # nothing new: nothing added
+    assert again.rows == 0
     assert deliver.delivery_outcomes(spark, folders).count() == first.count()
     second.write.mode("append").parquet(topic)
     deliver.deliver(spark, topic, folders)

@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from tracklake import schemas
 from tracklake.operators import delivery
 from tracklake.sources.files import stream_parquet
-from tracklake.streaming.sinks import run_available
+from tracklake.streaming.sinks import observed_totals, run_available
+
+
+@dataclass(frozen=True)
+class DeliveryReport:
+    """Rows consumed, delivered and diverted by one delivery run."""
+
+    rows: int
+    delivered: int
+    diverted: int
 
 
 @dataclass(frozen=True)
@@ -72,10 +81,10 @@ def deliver(
     route: delivery.Route = delivery.route_by_release_date,
     max_files_per_trigger: int | None = None,
     writers_per_partition: int = 4,
-) -> None:
+) -> DeliveryReport:
     """Deliver all message files available now (resuming from the checkpoints)."""
     messages = stream_parquet(spark, messages_path, schemas.MESSAGE, max_files_per_trigger)
-    deliver_stream(spark, messages, folders, route, writers_per_partition)
+    return deliver_stream(spark, messages, folders, route, writers_per_partition)
 
 
 def clustered_for_write(delivered: DataFrame, writers_per_partition: int) -> DataFrame:
@@ -97,10 +106,16 @@ def deliver_stream(
     folders: LakeFolders,
     route: delivery.Route = delivery.route_by_release_date,
     writers_per_partition: int = 4,
-) -> None:
+) -> DeliveryReport:
     """Deliver a streaming DataFrame of messages (``schemas.MESSAGE`` columns)."""
-    run_available(
-        log_stream(messages, route).writeStream.format("parquet").option("path", folders.log),
+    counted = log_stream(messages, route).observe(
+        "delivery",
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("error_type").isNull()).alias("delivered"),
+        F.count_if(F.col("error_type").isNotNull()).alias("diverted"),
+    )
+    log_query = run_available(
+        counted.writeStream.format("parquet").option("path", folders.log),
         folders.checkpoint("log"),
     )
     log = spark.readStream.schema(schemas.DELIVERY_LOG).parquet(folders.log)
@@ -120,6 +135,10 @@ def deliver_stream(
         .option("path", folders.errors),
         folders.checkpoint("errors"),
     )
+    totals = observed_totals(log_query, "delivery")
+    return DeliveryReport(
+        totals.get("rows", 0), totals.get("delivered", 0), totals.get("diverted", 0)
+    )
 
 
 def delivery_outcomes(spark: SparkSession, folders: LakeFolders) -> DataFrame:

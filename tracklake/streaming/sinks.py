@@ -57,12 +57,34 @@ def partial_aggregates(path: str) -> Callable[[DataFrame, int], None]:
 def run_available(
     stream_writer,
     checkpoint: str,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming query over all input available now, then stop."""
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Start a streaming query with its checkpoint.
+
+    By default it consumes all input available now and stops (backfills,
+    scheduled runs, tests). With ``processing_time`` (for example
+    ``"60 seconds"``) it keeps running, one micro-batch per interval, and the
+    running query is returned.
+    """
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
+def observed_totals(query: StreamingQuery, name: str) -> dict[str, int]:
+    """Sum the metrics observed under ``name`` over the query's recent batches."""
+    totals: dict[str, int] = {}
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics.get(name)
+        if metrics is None:
+            continue
+        for key, value in metrics.asDict().items():
+            totals[key] = totals.get(key, 0) + int(value or 0)
+    return totals
+
+
 def read_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
