@@ -36,9 +36,7 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = No
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     reader = spark.read.schema(schema) if schema else spark.read
     try:
-        df = reader.parquet(path)
-        df.schema  # resolves the path
-        return df
+        return reader.parquet(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None

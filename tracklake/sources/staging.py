@@ -51,7 +51,7 @@ def stage_csv(
     rows = read_csv(spark, src)
     if limit is not None:
         key = F.col(order_by)
-        rows = rows.orderBy(F.coalesce(key.try_cast("decimal(38,0)"), F.lit(None)), key).limit(limit)
+        rows = rows.orderBy(key.try_cast("decimal(38,0)").asc_nulls_last(), key).limit(limit)
     counted = Observation("converted")
     write_ndjson(rows.observe(counted, F.count(F.lit(1)).alias("rows")), dst)
     return int(counted.get["rows"])

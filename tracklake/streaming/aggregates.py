@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake import schemas
 from tracklake.functions import numbers
 from tracklake.operators import delivery, marts, sketches
 from tracklake.streaming import sinks
@@ -108,5 +107,3 @@ def dedupe_stream(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
         .select("shard_id", "seq_no", "partition_key", "arrival_ts")
     )
 
-
-MESSAGE_SCHEMA = schemas.MESSAGE

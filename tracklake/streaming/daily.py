@@ -10,7 +10,7 @@ rows of that batch already kept are removed before the batch is merged again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.operators import marts
@@ -24,8 +24,6 @@ STATE_SCHEMA = (
 
 
 def _top_k(rows: DataFrame, k: int) -> DataFrame:
-    from pyspark.sql import Window
-
     window = Window.partitionBy("year", "month", "day").orderBy(*marts.longest_first())
     return rows.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= k).drop(
         "_rank"
@@ -63,5 +61,5 @@ def run(stream: DataFrame, state_path: str, checkpoint: str, k: int = 10) -> Non
 
 
 def read_daily(spark: SparkSession, state_path: str, k: int = 10) -> DataFrame:
-    kept = marts.with_day(spark.read.schema(STATE_SCHEMA).parquet(state_path))
-    return marts.longest_per_day(kept.drop("day"), k)
+    """The daily top-``k`` from the kept rows (day labels derived from the dates)."""
+    return marts.longest_per_day(spark.read.schema(STATE_SCHEMA).parquet(state_path), k)
