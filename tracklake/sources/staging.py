@@ -17,7 +17,9 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
 
     Quotes are escaped by doubling them and quoted fields may hold commas and
     line breaks (``multiline``; turn it off for files known to have none, so
-    that large files split). An empty field reads as ``''``, not null.
+    that large files split). An empty field reads as ``''``, not null; a
+    short line's missing trailing fields read as ``''`` and surplus fields
+    are dropped.
     """
     df = (
         spark.read.option("header", True)
@@ -25,7 +27,6 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
         .csv(path)
     )
     return df.fillna("")
