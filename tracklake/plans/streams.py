@@ -68,7 +68,10 @@ def message_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     aggregates.run_complete(
         aggregates.outcome_counts(_stream(spark, folder)), f"{root}/table", f"{root}/_checkpoint"
     )
-    return read_back(spark, f"{root}/table", "outcome string, n long")
+    counts = read_back(spark, f"{root}/table", "outcome string, n long")
+    # The delivered row is always reported, zero included.
+    delivered = spark.createDataFrame([("delivered", 0)], "outcome string, n long")
+    return counts.unionByName(delivered).groupBy("outcome").agg(F.sum("n").alias("n"))
 
 
 def stream_routing_key_counts(spark: SparkSession, folder: str) -> DataFrame:
