@@ -27,10 +27,20 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_parquet(spark, _messages_path(folder), schemas.MESSAGE)
 
 
+def hot_routing_keys(spark: SparkSession, folder: str, threshold: float = 0.05) -> list[str]:
+    """Routing keys holding at least ``threshold`` of the messages (at most ~1/threshold keys)."""
+    messages = read_table(spark, folder, "track_messages")
+    return [r.partition_key for r in sketches.heavy_hitters(messages, "partition_key", threshold).collect()]
+
+
 def deliver_messages_to_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliver the stream to raw year/month folders and error folders; return the outcomes."""
+    """Deliver the stream to raw year/month folders and error folders; return the outcomes.
+
+    Hot routing keys, found in one bounded-memory pass, are written by
+    several tasks each; other months by one.
+    """
     folders = deliver.LakeFolders(new_work_dir(spark, "deliver"))
-    deliver.deliver(spark, _messages_path(folder), folders)
+    deliver.deliver(spark, _messages_path(folder), folders, hot_keys=hot_routing_keys(spark, folder))
     return deliver.delivery_outcomes(spark, folders)
 
 

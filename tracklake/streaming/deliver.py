@@ -80,23 +80,32 @@ def deliver(
     folders: LakeFolders,
     route: delivery.Route = delivery.route_by_release_date,
     max_files_per_trigger: int | None = None,
-    writers_per_partition: int = 4,
+    hot_keys: list[str] | None = None,
+    writers_per_hot_partition: int = 8,
 ) -> DeliveryReport:
     """Deliver all message files available now (resuming from the checkpoints)."""
     messages = stream_parquet(spark, messages_path, schemas.MESSAGE, max_files_per_trigger)
-    return deliver_stream(spark, messages, folders, route, writers_per_partition)
+    return deliver_stream(spark, messages, folders, route, hot_keys, writers_per_hot_partition)
 
 
-def clustered_for_write(delivered: DataFrame, writers_per_partition: int) -> DataFrame:
-    """Cluster rows by (year, month) for the partitioned raw write, salted.
+def clustered_for_write(
+    delivered: DataFrame, hot_keys: list[str] | None, writers_per_hot_partition: int
+) -> DataFrame:
+    """Cluster rows by (year, month) for the partitioned raw write.
 
-    Each month goes to at most ``writers_per_partition`` tasks (chosen by a
-    hash of the message id), so a hot month that holds a large share of a
-    batch is written by several tasks, while a quiet month still yields at
-    most that many files per batch.
+    Each month is written by one task, except months of a *hot* routing key
+    (a known heavy hitter, see ``sketches.heavy_hitters``): those rows are
+    salted over ``writers_per_hot_partition`` tasks by a hash of the message
+    id, so a month holding a large share of a batch does not land on one
+    task, while quiet months still produce one file per batch.
     """
     writers = delivered.sparkSession.sparkContext.defaultParallelism
-    salt = F.pmod(F.xxhash64("shard_id", "seq_no"), F.lit(writers_per_partition))
+    salt = F.lit(0)
+    if hot_keys:
+        salt = F.when(
+            F.col("partition_key").isin(list(hot_keys)),
+            F.pmod(F.xxhash64("shard_id", "seq_no"), F.lit(writers_per_hot_partition)),
+        ).otherwise(F.lit(0))
     return delivered.repartition(writers, "year", "month", salt)
 
 
@@ -105,7 +114,8 @@ def deliver_stream(
     messages: DataFrame,
     folders: LakeFolders,
     route: delivery.Route = delivery.route_by_release_date,
-    writers_per_partition: int = 4,
+    hot_keys: list[str] | None = None,
+    writers_per_hot_partition: int = 8,
 ) -> DeliveryReport:
     """Deliver a streaming DataFrame of messages (``schemas.MESSAGE`` columns)."""
     counted = log_stream(messages, route).observe(
@@ -120,7 +130,9 @@ def deliver_stream(
     )
     log = spark.readStream.schema(schemas.DELIVERY_LOG).parquet(folders.log)
     run_available(
-        clustered_for_write(log.where(F.col("error_type").isNull()), writers_per_partition)
+        clustered_for_write(
+            log.where(F.col("error_type").isNull()), hot_keys, writers_per_hot_partition
+        )
         .select("line", "year", "month")
         .writeStream.format("text")
         .partitionBy("year", "month")
