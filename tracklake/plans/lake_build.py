@@ -78,8 +78,8 @@ def build_lake(spark: SparkSession, csv_path: str, root: str, database: str = ca
     # typed raw table is exposed as a view over the log-aware reader.
     raw = spark.read.schema(schemas.RAW).json(lake.delivery.raw)
     raw_table = catalog.register_view(raw, f"{database}_raw_tracks")
-    mart_io.write_daily(marts.longest_per_day(raw), lake.daily)
-    mart_io.write_monthly(marts.duration_per_month(raw), lake.monthly)
+    mart_io.write_daily(marts.longest_per_day(raw), lake.daily, fresh=True)
+    mart_io.write_monthly(marts.duration_per_month(raw), lake.monthly, fresh=True)
     daily_table = catalog.register_table(
         spark,
         "daily_longest_tracks",

@@ -19,9 +19,15 @@ DAILY_PARTITIONS = ["year", "month", "day"]
 MONTHLY_PARTITIONS = ["year", "month"]
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_cols: list[str], fresh: bool = False
+) -> None:
     """Replace the partitions of ``df`` under ``path``, one file per partition.
 
+    With ``fresh`` the folder must not exist yet (the job just chose it): the
+    write then skips the staging and renames of a partition overwrite, and
+    fails rather than touch existing data.
+
     The marts hold at most ten rows per day, so rows are clustered by the
     partition columns into as many tasks as the cluster runs at once: each
     partition is one file, and partitions are written in parallel. (A
@@ -29,18 +35,16 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     merge the small output into one task that writes every file in turn.)
     """
     writers = df.sparkSession.sparkContext.defaultParallelism
-    (
-        df.repartition(writers, *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    writer = df.repartition(writers, *partition_cols).write.option("compression", "snappy")
+    if fresh:
+        writer = writer.mode("errorifexists")
+    else:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_cols).parquet(path)
 
 
-def write_daily(daily: DataFrame, path: str) -> None:
-    write_partitioned(daily.select(*marts.DAILY_COLUMNS), path, DAILY_PARTITIONS)
+def write_daily(daily: DataFrame, path: str, fresh: bool = False) -> None:
+    write_partitioned(daily.select(*marts.DAILY_COLUMNS), path, DAILY_PARTITIONS, fresh)
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
@@ -48,8 +52,8 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("day", F.coalesce("day", F.lit(""))).select(*marts.DAILY_COLUMNS)
 
 
-def write_monthly(monthly: DataFrame, path: str) -> None:
-    write_partitioned(monthly.select(*marts.MONTHLY_COLUMNS), path, MONTHLY_PARTITIONS)
+def write_monthly(monthly: DataFrame, path: str, fresh: bool = False) -> None:
+    write_partitioned(monthly.select(*marts.MONTHLY_COLUMNS), path, MONTHLY_PARTITIONS, fresh)
 
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:

@@ -28,14 +28,14 @@ def daily_longest_tracks(spark: SparkSession, folder: str) -> DataFrame:
     an empty day land in the default partition.
     """
     daily = marts.longest_per_day(_raw(spark, folder))
-    mart_io.write_daily(daily, f"{new_work_dir(spark, 'daily')}/daily_longest_tracks")
+    mart_io.write_daily(daily, f"{new_work_dir(spark, 'daily')}/daily_longest_tracks", fresh=True)
     return daily
 
 
 def monthly_duration_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total duration per release month, written partitioned by year and month."""
     path = f"{new_work_dir(spark, 'monthly')}/monthly_duration"
-    mart_io.write_monthly(marts.duration_per_month(_raw(spark, folder)), path)
+    mart_io.write_monthly(marts.duration_per_month(_raw(spark, folder)), path, fresh=True)
     return mart_io.sorted_months(mart_io.read_monthly(spark, path))
 
 
@@ -47,7 +47,7 @@ def monthly_for_year_query(spark: SparkSession, folder: str, year: str = "2025")
     """
     root = new_work_dir(spark, "monthly-query")
     table_path = f"{root}/processed/monthly_duration"
-    mart_io.write_monthly(marts.duration_per_month(_raw(spark, folder)), table_path)
+    mart_io.write_monthly(marts.duration_per_month(_raw(spark, folder)), table_path, fresh=True)
     table = catalog.register_table(
         spark,
         "monthly_duration",
@@ -76,7 +76,7 @@ def daily_for_month_query(
     """One release month of the registered daily table, read with a partition filter."""
     root = new_work_dir(spark, "daily-query")
     table_path = f"{root}/processed/daily_longest_tracks"
-    mart_io.write_daily(marts.longest_per_day(_raw(spark, folder)), table_path)
+    mart_io.write_daily(marts.longest_per_day(_raw(spark, folder)), table_path, fresh=True)
     table = catalog.register_table(
         spark,
         "daily_longest_tracks",
