@@ -145,3 +145,15 @@ def test_forecast_recovers_a_linear_trend(spark):
     got = {r.week_ahead: r.forecast_n for r in sketches.linear_forecast(df, "partition_key", 14, 2).collect()}
     assert got[1] == pytest.approx(sum(10 + 2 * d for d in range(14, 21)))
     assert got[2] == pytest.approx(sum(10 + 2 * d for d in range(21, 28)))
+
+
+def test_salted_raw_layout_laws(spark, tiny):
+    raw = spark.read.parquet(os.path.join(tiny, "raw_tracks.parquet"))
+    budget = 200
+    layout = {(r.year, r.month): r for r in summaries.salted_raw_layout(spark, tiny, budget).collect()}
+    exact = {(r.year, r.month): r["count"] for r in raw.groupBy("year", "month").count().collect()}
+    assert {k: r.n_rows for k, r in layout.items()} == exact
+    for key, r in layout.items():
+        assert r.max_rows_per_file <= max(3 * budget, 1)
+        if exact[key] <= budget // 4:
+            assert r.n_files == 1

@@ -147,3 +147,23 @@ def hot_key_salt_plan(spark: SparkSession, folder: str, budget: int = 50000) ->
 def balanced_partition_ranges(spark: SparkSession, folder: str, k: int = 16) -> DataFrame:
     counts = _raw(spark, folder).groupBy("year", "month").agg(F.count(F.lit(1)).alias("n"))
     return sketches.balanced_ranges(counts, k)
+
+
+def salted_raw_layout(spark: SparkSession, folder: str, budget: int = 50000) -> DataFrame:
+    """Rewrite the raw table by (year, month) with the hot-key salt plan applied.
+
+    Returns, per month, its rows, the files written for it and the largest
+    file's rows, so a reader can see a hot month split into files of about
+    ``budget`` rows while quiet months stay one file.
+    """
+    path = f"{new_work_dir(spark, 'salted-raw')}/raw_tracks"
+    mart_io.write_salted(_raw(spark, folder), path, budget)
+    written = spark.read.schema(schemas.RAW).parquet(path)
+    per_file = written.groupBy("year", "month", F.input_file_name().alias("file")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return per_file.groupBy("year", "month").agg(
+        F.sum("rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.max("rows").alias("max_rows_per_file"),
+    )
