@@ -5,7 +5,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tracklake import schemas
 from tracklake.operators import marts
 from tracklake.plans import catalog
 from tracklake.plans import marts as mart_io

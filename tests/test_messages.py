@@ -5,7 +5,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tracklake import schemas
 from tracklake.operators import delivery, envelopes

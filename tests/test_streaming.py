@@ -5,7 +5,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tracklake import schemas
 from tracklake.operators import delivery, marts
 from tracklake.plans import streams
 from tracklake.streaming import deliver
