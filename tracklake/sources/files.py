@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def _folder_and_filter(path: str) -> tuple[str, str | None]:
-    """A streaming file source needs a folder; a single file becomes a name filter."""
-    name = posixpath.basename(path.rstrip("/"))
-    if "." in name and not name.endswith("/"):
-        return posixpath.dirname(path.rstrip("/")), name
-    return path, None
+def _exact_name_glob(path: str) -> str:
+    """The path as a glob that matches exactly that name.
+
+    A streaming file source needs a folder or a glob; a glob whose last
+    character is a one-character class matches just the named file or
+    folder, so one spelling serves a single Parquet file and a folder of
+    part files alike.
+    """
+    trimmed = path.rstrip("/")
+    if any(ch in trimmed for ch in "*?[]{}\\"):
+        return trimmed
+    return f"{trimmed[:-1]}[{trimmed[-1]}]"
 
 
 def stream_parquet(
@@ -22,14 +26,11 @@ def stream_parquet(
     schema: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a folder of Parquet files (or one Parquet table file) as a stream."""
-    folder, name_filter = _folder_and_filter(path)
+    """Read a Parquet table (one file or a folder of files) as a stream."""
     reader = spark.readStream.schema(schema)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(_exact_name_glob(path))
 
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = None):
