@@ -89,3 +89,15 @@ def test_parse_delivered_lines_keeps_text_partitions(spark, tiny):
     lines = streams.parse_delivered_lines(spark, tiny)
     assert lines.where("month = '01'").count() > 0
     assert dict(lines.dtypes)["year"] == "string"
+
+
+def test_bounded_batches_deliver_the_same_rows(spark, tiny):
+    messages = spark.read.parquet(os.path.join(tiny, "track_messages.parquet"))
+    root = tempfile.mkdtemp(prefix="bounded-")
+    messages.repartition(4).write.parquet(f"{root}/topic")
+    folders = deliver.LakeFolders(f"{root}/lake")
+    report = deliver.deliver(spark, f"{root}/topic", folders, max_files_per_trigger=1)
+    assert report.rows == messages.count()
+    outcomes = deliver.delivery_outcomes(spark, folders)
+    batch = delivery.classify(messages).select("shard_id", "seq_no", "year", "month", "line", "error_type")
+    assert outcomes.exceptAll(batch).count() == 0 and batch.exceptAll(outcomes).count() == 0

@@ -25,11 +25,18 @@ def stream_parquet(
     path: str,
     schema: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a Parquet table (one file or a folder of files) as a stream."""
+    """Read a Parquet table (one file or a folder of files) as a stream.
+
+    A micro-batch can be capped by file count or (instead) by bytes, for
+    example ``64 << 20``, so catching up on a backlog runs as bounded batches.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(int(max_bytes_per_trigger)))
     return reader.parquet(_exact_name_glob(path))
 
 
