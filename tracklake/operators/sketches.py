@@ -55,19 +55,15 @@ def _misra_gries(counts: dict, k: int) -> dict:
 def _partition_summaries(column: str, k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary: dict = {}
-        rows = 0
         for batch in batches:
-            values = batch[column]
-            rows += len(values)
-            for key, c in values.value_counts(dropna=False).items():
+            for key, c in batch[column].value_counts(dropna=False).items():
                 summary[key] = summary.get(key, 0) + int(c)
             summary = _misra_gries(summary, k)
         keys = list(summary.keys())
         yield pd.DataFrame(
             {
-                "key": pd.Series(keys + [None], dtype=object),
-                "n": pd.Series([summary[x] for x in keys] + [0], dtype="int64"),
-                "rows": pd.Series([0] * len(keys) + [rows], dtype="int64"),
+                "key": pd.Series(keys, dtype=object),
+                "n": pd.Series([summary[x] for x in keys], dtype="int64"),
             }
         )
 
@@ -79,16 +75,16 @@ def heavy_hitters(df: DataFrame, column: str, threshold: float = 0.05, k: int =
 
     Every key at or above the threshold is reported; estimates are at most
     ``rows / (k + 1)`` below the true count, so no key below
-    ``threshold - 1 / (k + 1)`` of the rows is reported.
+    ``threshold - 1 / (k + 1)`` of the rows is reported. The row total is a
+    plain count, which a Parquet scan answers without reading column data.
     """
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _partition_summaries(column, k), "key string, n long, rows long"
+        _partition_summaries(column, k), "key string, n long"
     )
-    merged = summaries.groupBy("key").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows")).scalar()
+    merged = summaries.groupBy("key").agg(F.sum("n").alias("n"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     reported = merged.where(
-        (F.col("rows") == 0) & (F.col("n") >= F.lit(threshold) * total - total / F.lit(k + 1))
-        & (F.col("n") > 0)
+        (F.col("n") > 0) & (F.col("n") >= F.lit(threshold) * total - total / F.lit(k + 1))
     )
     return reported.select(F.col("key").alias(column), F.col("n").alias("n_estimate"))
 
