@@ -77,6 +77,7 @@ def test_reconciliation_laws(spark, tiny):
 
 
 def test_envelopes(spark):
+    # Made-up records: valid, line-wrapped, not base64, not an object, not UTF-8.
     good = base64.b64encode(b'{"album_release_date": "2019-09-19",\n "x": "\xc3\xa9"}').decode()
     wrapped = good[:10] + "\n" + good[10:]
     records = [

@@ -58,6 +58,7 @@ def test_release_keys(edge):
 
 
 def test_odd_dates(spark):
+    # Made-up release-date texts, including junk.
     df = spark.createDataFrame(
         [(" 2020-05-01",), ("not a date",), (None,), ("",)], "album_release_date string"
     )
@@ -97,6 +98,7 @@ def test_profile(edge):
 
 
 def test_twelve_tracks_one_day_keeps_smaller_id(spark):
+    # Made-up tracks of one day; the 10th and 11th longest tie.
     rows = [(f"id{i:02d}", "n", "a", "al", "x", 5.0 - i * 0.1 if i < 9 else 4.0, [], "2020-01-01", "2020", "01")
             for i in range(12)]
     raw = spark.createDataFrame(rows, "track_id string, track_name string, artist string, album string, "
@@ -108,6 +110,7 @@ def test_twelve_tracks_one_day_keeps_smaller_id(spark):
 
 
 def test_nan_first_null_last_and_exact_sum(spark):
+    # Made-up durations: NaN, null and a number on one day.
     raw = spark.createDataFrame(
         [("a", float("nan")), ("b", None), ("c", 3.0)],
         "track_id string, duration_min double",
@@ -127,6 +130,7 @@ def test_nan_first_null_last_and_exact_sum(spark):
 def test_duration_parsing(spark):
     from tracklake.functions import numbers
 
+    # Made-up duration texts.
     values = ["3", "3.42", " 4.5", "1e1", "", "3,42", "N/A", "+2.", ".5", "1_0", None, "3.07d"]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(numbers.parse_decimal("s")).collect()]
