@@ -51,7 +51,7 @@ def key_report(spark: SparkSession, folder: str) -> DataFrame:
     Each line is ``line_no<TAB>section<TAB>key<TAB>n``; part files are written
     in line order, so reading them in name order gives the report in order.
     """
-    lines = profile.key_report(profile.profile_keys(_source(spark, folder)))
+    lines = profile.key_report(profile.profile_keys(_source(spark, folder))).checkpoint()
     path = f"{new_work_dir(spark, 'key-report')}/key_report"
     text = F.concat_ws(
         "\t", "line_no", "section", F.coalesce("key", F.lit("")), "n"

@@ -25,9 +25,11 @@ def daily_longest_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Ten longest tracks per release day, written partitioned by year, month and day.
 
     Returns the rows as computed (``''`` day kept): on storage both a null and
-    an empty day land in the default partition.
+    an empty day land in the default partition. The small result (ten rows a
+    day) is checkpointed once in the shared folder, so writing and returning
+    it scan the raw table only once.
     """
-    daily = marts.longest_per_day(_raw(spark, folder))
+    daily = marts.longest_per_day(_raw(spark, folder)).checkpoint()
     mart_io.write_daily(daily, f"{new_work_dir(spark, 'daily')}/daily_longest_tracks", fresh=True)
     return daily
 
