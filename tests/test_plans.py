@@ -56,3 +56,23 @@ def test_year_filter_prunes_partitions(spark, tiny, capsys):
     assert {r.year for r in result.collect()} <= {"1997"}
     months = [r.month for r in result.collect()]
     assert all(len(m) == 2 for m in months)
+
+
+def test_key_report_files_are_in_line_order(spark, odd):
+    import glob
+    import json
+
+    from tracklake.plans import profiling
+    from tracklake.session import checkpoint_root
+
+    root = checkpoint_root(spark).replace("file:", "")
+    before = set(glob.glob(f"{root}/tracklake/key-report-*"))
+    returned = profiling.key_report(spark, odd).count()
+    (folder,) = set(glob.glob(f"{root}/tracklake/key-report-*")) - before
+    lines = [
+        json.loads(line)
+        for part in sorted(glob.glob(f"{folder}/key_report/part-*"))
+        for line in open(part, encoding="utf-8")
+    ]
+    assert [entry["line_no"] for entry in lines] == list(range(1, returned + 1))
+    assert lines[0]["section"] == "distinct_artists" and lines[0]["key"] is None

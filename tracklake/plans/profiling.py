@@ -48,14 +48,13 @@ def profile_partition_keys(spark: SparkSession, folder: str) -> DataFrame:
 def key_report(spark: SparkSession, folder: str) -> DataFrame:
     """The profile as numbered report lines, written as ordered text part files.
 
-    Each line is ``line_no<TAB>section<TAB>key<TAB>n``; part files are written
-    in line order, so reading them in name order gives the report in order.
+    Each line is a JSON object ``{"line_no", "section", "key", "n"}`` (so keys
+    holding tabs or line breaks stay one line); part files are written in
+    line order, so reading them in name order gives the report in order.
     """
     lines = profile.key_report(profile.profile_keys(_source(spark, folder))).checkpoint()
     path = f"{new_work_dir(spark, 'key-report')}/key_report"
-    text = F.concat_ws(
-        "\t", "line_no", "section", F.coalesce("key", F.lit("")), "n"
-    )
+    text = F.to_json(F.struct("line_no", "section", "key", "n"), {"ignoreNullFields": "false"})
     lines.orderBy("line_no").select(text.alias("value")).write.text(path)
     return lines
 
