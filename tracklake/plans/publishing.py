@@ -29,13 +29,17 @@ class PublishReport:
 
 
 def publish(source: DataFrame, topic: str, quarantine: str) -> PublishReport:
-    """Write the messages and the quarantined rows; report the counts of the run."""
+    """Append the messages and the quarantined rows; report the counts of the run.
+
+    Publishing adds to the topic and quarantine folders; it never removes
+    what earlier runs published.
+    """
     sent = Observation("published")
     rejected = Observation("quarantined")
     messages = payload.to_messages(payload.to_payload(source))
-    messages.observe(sent, F.count(F.lit(1)).alias("n")).write.mode("overwrite").json(topic)
+    messages.observe(sent, F.count(F.lit(1)).alias("n")).write.mode("append").json(topic)
     payload.quarantined(source).observe(rejected, F.count(F.lit(1)).alias("n")).write.mode(
-        "overwrite"
+        "append"
     ).json(quarantine)
     n_sent, n_rejected = int(sent.get["n"]), int(rejected.get["n"])
     return PublishReport(n_sent + n_rejected, n_sent, n_rejected)

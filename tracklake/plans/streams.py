@@ -16,7 +16,7 @@ from tracklake.operators import delivery, envelopes, sketches
 from tracklake.session import new_work_dir, read_table, table_path
 from tracklake.sources.files import stream_parquet
 from tracklake.streaming import aggregates, daily, deliver
-from tracklake.streaming.sinks import read_back, run_available
+from tracklake.streaming.sinks import read_back, read_latest, run_available
 
 
 def _messages_path(folder: str) -> str:
@@ -78,7 +78,7 @@ def message_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     aggregates.run_complete(
         aggregates.outcome_counts(_stream(spark, folder)), f"{root}/table", f"{root}/_checkpoint"
     )
-    counts = read_back(spark, f"{root}/table", "outcome string, n long")
+    counts = read_latest(spark, f"{root}/table", "outcome string, n long")
     # The delivered row is always reported, zero included.
     delivered = spark.createDataFrame([("delivered", 0)], "outcome string, n long")
     return counts.unionByName(delivered).groupBy("outcome").agg(F.sum("n").alias("n"))
@@ -89,7 +89,7 @@ def stream_routing_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     aggregates.run_complete(
         aggregates.routing_key_counts(_stream(spark, folder)), f"{root}/table", f"{root}/_checkpoint"
     )
-    return read_back(
+    return read_latest(
         spark, f"{root}/table", "shard_id string, partition_key string, n long, last_arrival_ts timestamp"
     )
 
@@ -99,7 +99,7 @@ def stream_monthly_duration(spark: SparkSession, folder: str) -> DataFrame:
     aggregates.run_complete(
         aggregates.monthly_duration(_stream(spark, folder)), f"{root}/table", f"{root}/_checkpoint"
     )
-    return read_back(
+    return read_latest(
         spark,
         f"{root}/table",
         "year string, month string, total_duration_min double, "
@@ -114,7 +114,7 @@ def stream_approx_distinct_tracks(spark: SparkSession, folder: str) -> DataFrame
         f"{root}/table",
         f"{root}/_checkpoint",
     )
-    return read_back(spark, f"{root}/table", "partition_key string, n_estimate long")
+    return read_latest(spark, f"{root}/table", "partition_key string, n_estimate long")
 
 
 def stream_daily_longest(spark: SparkSession, folder: str) -> DataFrame:

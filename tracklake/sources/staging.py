@@ -33,7 +33,8 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
 
 
 def write_ndjson(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """Write NDJSON into a new folder (an existing folder is an error, never replaced)."""
+    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
 def stage_csv(

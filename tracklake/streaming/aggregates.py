@@ -72,7 +72,7 @@ def minute_partials(messages: DataFrame) -> DataFrame:
 def run_complete(aggregate: DataFrame, table: str, checkpoint: str) -> None:
     """Keep ``table`` equal to the aggregate over all input consumed so far."""
     sinks.run_available(
-        aggregate.writeStream.outputMode("complete").foreachBatch(sinks.overwrite_table(table)),
+        aggregate.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_table(table)),
         checkpoint,
     )
 

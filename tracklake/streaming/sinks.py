@@ -3,8 +3,9 @@
 Micro-batches may be replayed after a failure, so every sink here gives the
 same table whether a batch runs once or twice:
 
-* ``overwrite_table``: the batch is the whole current result (complete
-  output mode, small key spaces); the table is replaced.
+* ``snapshot_table``: the batch is the whole current result (complete
+  output mode, small key spaces); it is stored as the snapshot of its batch
+  id, and readers take the newest snapshot (``read_latest``).
 * ``replace_partitions``: the batch holds new totals for some partitions;
   only those partitions are rewritten (dynamic partition overwrite).
 * ``partial_aggregates``: each batch's partial aggregates are stored under
@@ -22,13 +23,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
+def snapshot_table(path: str) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
 
     return sink
 
 
+def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest snapshot of a ``snapshot_table`` (pruned to one partition)."""
+    snapshots = spark.read.schema(f"{schema}, batch_id long").parquet(path)
+    newest = snapshots.agg(F.max("batch_id")).scalar()
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def replace_partitions(path: str, partition_cols: list[str]) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
         (
