@@ -76,3 +76,14 @@ def test_key_report_files_are_in_line_order(spark, odd):
     ]
     assert [entry["line_no"] for entry in lines] == list(range(1, returned + 1))
     assert lines[0]["section"] == "distinct_artists" and lines[0]["key"] is None
+
+
+def test_message_bodies_are_decoded_once(spark, tiny, capsys):
+    from tracklake.streaming import aggregates
+
+    messages = spark.read.parquet(os.path.join(tiny, "track_messages.parquet"))
+    plan = plan_of(aggregates.delivered_payloads(messages), capsys)
+    final = plan.split("Final Plan")[1].split("Initial Plan")[0] if "Final Plan" in plan else plan
+    python_nodes = [line for line in final.splitlines() if "ArrowEvalPython" in line]
+    assert len(python_nodes) == 1
+    assert python_nodes[0].count("_inspect_batch(") == 1
