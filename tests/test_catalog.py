@@ -19,7 +19,7 @@ def test_refresh_reports_new_partition_and_column(spark, tiny):
     columns = [("total_duration_min", "double"), ("total_duration_sec", "double"),
                ("total_duration_hours", "double")]
     table = catalog.register_table(spark, "monthly_refresh_check", path, "parquet", columns,
-                                   ["year", "month"], "refresh_checks")
+                                   ["year", "month"], "refresh_tests")
     before = spark.table(table).count()
     # A made-up new partition whose file carries an extra column.
     extra = spark.createDataFrame([(1.0, 60.0, 1 / 60, 7, "2099", "01")],

@@ -48,7 +48,7 @@ def test_year_filter_prunes_partitions(spark, tiny, capsys):
         spark, "monthly_plan_check", path, "parquet",
         [("total_duration_min", "double"), ("total_duration_sec", "double"),
          ("total_duration_hours", "double")],
-        ["year", "month"], "plan_checks",
+        ["year", "month"], "plan_tests",
     )
     result = catalog.run_sql(spark, f"SELECT * FROM {table} WHERE year = :year", args={"year": "1997"})
     plan = plan_of(result, capsys)
