@@ -172,6 +172,20 @@ def genre_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def genre_minutes_by_month(raw: DataFrame) -> DataFrame:
+    """Finite minutes and rows per (year, month, cleaned genre); a row counts once per genre."""
+    exploded = raw.where(numbers.is_finite("duration_min")).select(
+        "year",
+        "month",
+        F.explode(F.array_distinct(genres.clean_genres("genres"))).alias("genre"),
+        "duration_min",
+    )
+    return exploded.groupBy("year", "month", "genre").agg(
+        numbers.exact_finite_sum("duration_min").alias("total_min"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
 def month_share_of_year(raw: DataFrame) -> DataFrame:
     """Each month's finite minutes and their share of the year's minutes."""
     months = (

@@ -119,6 +119,11 @@ def genre_track_counts(spark: SparkSession, folder: str) -> DataFrame:
     return marts.genre_counts(_raw(spark, folder))
 
 
+def genre_duration_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes per cleaned genre and release month, for genre trend dashboards."""
+    return marts.genre_minutes_by_month(_raw(spark, folder))
+
+
 def monthly_duration_share(spark: SparkSession, folder: str) -> DataFrame:
     return marts.month_share_of_year(_raw(spark, folder))
 
