@@ -9,9 +9,10 @@ mix a band uses follows from the estimated cost. Small segments, which
 unrelated sets share most easily, are left out as far as spare allowance lets
 them. Sets that share a segment are compared exactly.
 
-Within a segment's bucket all sets are first compared with the least one. Only
-pairs still in different components are compared afterwards, so a large group
-of near copies costs a number of comparisons that grows with its size.
+Within a segment's bucket every set is compared with one hub only. Further pairs
+come from a second index, on the few n-grams in which sets differ from their
+hub, so the comparisons in a large group of near copies grow with its size and
+not with its square.
 """
 
 from __future__ import annotations
@@ -199,17 +200,10 @@ def _near_enough(percent: int):
     return allowed
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of sets whose Jaccard index reaches the threshold, by their texts."""
-    of = {s: nodes.select(F.col("node").alias(s), F.col("doc").alias(f"doc_{s}"), F.col("n").alias(f"n_{s}"), F.col("parity").alias(f"p_{s}")) for s in "ab"}
-    likely = stored(
-        pairs.join(of["a"], "a").join(of["b"], "b")
-        .where(_near_enough(percent)("n_a", "n_b", "p_a", "p_b"))
-        .select("a", "b", "doc_a", "doc_b"),
-        "pairs",
-    )
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b, doc_a, doc_b, ...) with the texts of both documents."""
     wanted = docs.sparkSession.sparkContext.broadcast(
-        bitmap(likely.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")), F.xxhash64("doc"))
+        bitmap(pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")), F.xxhash64("doc"))
     )
 
     @F.pandas_udf("boolean")
@@ -217,23 +211,97 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perc
         return pd.Series(in_bitmap(wanted.value, hashes.to_numpy().view(np.uint64)))
 
     texts = docs.where(needed(F.xxhash64("doc")))
+    return pairs.join(texts.select(F.col("doc").alias("doc_a"), F.col("text").alias("text_a")), "doc_a").join(
+        texts.select(F.col("doc").alias("doc_b"), F.col("text").alias("text_b")), "doc_b"
+    )
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int, also: str = "false") -> DataFrame:
+    """``pairs`` that sizes and parities allow, or that fulfil ``also``, with their documents."""
+    of = {
+        s: nodes.select(
+            F.col("node").alias(s), F.col("doc").alias(f"doc_{s}"), F.col("n").alias(f"n_{s}"), F.col("parity").alias(f"p_{s}")
+        )
+        for s in "ab"
+    }
+    allowed = _near_enough(percent)("n_a", "n_b", "p_a", "p_b")
+    return stored(
+        pairs.join(of["a"], "a").join(of["b"], "b").where(F.expr(also) | allowed).drop("n_a", "n_b", "p_a", "p_b"), "pairs"
+    )
+
+
+def _is_linked(a: int, b: int, common: int, percent: int) -> bool:
+    return 100 * common >= percent * (a + b - common)
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of sets whose Jaccard index reaches the threshold."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for a, b in zip(gram_sets(batch.column(2), size), gram_sets(batch.column(3), size)):
-                common = len(a) + len(b) - len(np.union1d(a, b))
-                kept.append(100 * common >= percent * (len(a) + len(b) - common))
+            kept = [
+                _is_linked(len(a), len(b), len(np.intersect1d(a, b, assume_unique=True)), percent)
+                for a, b in zip(gram_sets(batch.column(2), size), gram_sets(batch.column(3), size))
+            ]
             yield pa.record_batch([c.filter(pa.array(kept, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
-    return (
-        likely.join(texts.select(F.col("doc").alias("doc_a"), F.col("text").alias("text_a")), "doc_a")
-        .join(texts.select(F.col("doc").alias("doc_b"), F.col("text").alias("text_b")), "doc_b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(compare, "a long, b long")
+    return _with_texts(pairs, docs).select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+
+
+def difference_marks(grams: np.ndarray, hub: np.ndarray, percent: int) -> tuple[bool, np.ndarray, np.ndarray]:
+    """Whether a set is linked with a hub, and n-grams by which to find its links past the hub.
+
+    Two sets that differ from the hub in E and F differ from each other in
+    |E| + |F| - 2 |E and F| n-grams. So sets that are linked with each other, but not
+    both with the hub, have many differences in common, and by the prefix filter
+    one of the first few in a fixed order: n-grams that the hub lacks, then those
+    that only the hub has. The second array goes on for sets not linked with the
+    hub, whose partners may have fewer differences.
+    """
+    own, gone = np.setdiff1d(grams, hub, assume_unique=True), np.setdiff1d(hub, grams, assume_unique=True)
+    linked = _is_linked(len(grams), len(hub), len(grams) - len(own), percent)
+    differ = np.concatenate((own, gone))
+    widest = reach(len(grams), len(grams) * 100 // percent, percent)
+    larger = -(-max(0, len(grams) - len(hub)) * (100 - percent) // (100 + percent))
+    least = max(1, len(differ) - widest)
+    first = len(differ) - max(least, -(-(len(differ) + 1 - larger) // 2)) + 1
+    return linked, differ[:first], differ[first : 0 if linked else len(differ) - least + 1]
+
+
+def _stars(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``pairs`` of sets (a) and hubs (b) with ``linked``, ``marks`` and ``more`` marks."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, marks, more = [], [], []
+            for a, b, others in zip(gram_sets(batch.column(3), size), gram_sets(batch.column(4), size), batch.column(2).to_pylist()):
+                found, first, rest = difference_marks(a, b, percent)
+                linked.append(found)
+                marks.append(first.view(np.int64) if others else None)
+                more.append(rest.view(np.int64) if others else None)
+            kind = pa.list_(pa.int64())
+            yield pa.record_batch(
+                [*batch.columns[:2], pa.array(linked, pa.bool_()), pa.array(marks, kind), pa.array(more, kind)],
+                ["a", "b", "linked", "marks", "more"],
+            )
+
+    return _with_texts(pairs, docs).select("a", "b", "others", "text_a", "text_b").mapInArrow(
+        compare, "a long, b long, linked boolean, marks array<long>, more array<long>"
     )
 
 
+def _past_hubs(stars: DataFrame) -> DataFrame:
+    """Pairs of sets around one hub that may be linked though one of them is not linked with it."""
+    marks = stars.select("a", "b", "linked", F.explode("marks").alias("mark"))
+    more = stars.where("not linked").select("a", "b", F.explode("more").alias("mark"))
+    one, two = marks.alias("l"), marks.alias("r")
+    same = (F.col("l.mark") == F.col("r.mark")) & (F.col("l.b") == F.col("r.b"))
+    far = one.join(two, same & (F.col("l.a") < F.col("r.a")) & ~(F.col("l.linked") & F.col("r.linked")))
+    close = more.alias("l").join(marks.where("linked").alias("r"), same)
+    both = far.select("l.a", F.col("r.a").alias("b")).union(close.select("l.a", F.col("r.a").alias("b")))
+    return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents chained by links of at least ``percent`` Jaccard similarity.
 
@@ -252,28 +320,19 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         "nodes",
     )
     bucket = Window.partitionBy("key")
-    shared = stored(
+    shared = (
         _keys(docs, size, percent)
-        .select("key", "node", F.min("node").over(bucket).alias("least"), F.max("node").over(bucket).alias("most"))
-        .where("least < most")
-        .select("key", "node", "least")
-        .distinct(),
-        "buckets",
+        .select("key", "node", F.min("node").over(bucket).alias("hub"), F.max("node").over(bucket).alias("last"))
+        .where("node > hub")
     )
-    stars = shared.where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
-    links = stored(_linked(stars, nodes, docs, size, percent), "links")
-    group = connected(links)
-    placed = shared.join(group, "node", "left").select("key", "node", "least", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
-    # The least set of a bucket has met all others by now.
-    open_ = stored(placed.where("node <> least").join(split.select("key"), "key", "left_semi"), "open")
-    left, right = open_.alias("l"), open_.alias("r")
-    rest = (
-        left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.node") < F.col("r.node")) & (F.col("l.component") != F.col("r.component")))
-        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-        .distinct()
+    # A bucket whose first and last node are its only ones holds no further pair.
+    crowded = F.max(F.col("node") < F.col("last")).over(bucket)
+    pairs = shared.select(F.col("node").alias("a"), F.col("hub").alias("b"), crowded.alias("others")).groupBy("a", "b").agg(
+        F.max("others").alias("others")
     )
-    found = connected(links.unionByName(_linked(rest, nodes, docs, size, percent)))
+    stars = stored(_stars(_likely(stored(pairs, "hubs"), nodes, percent, "others"), docs, size, percent), "stars")
+    links = stars.where("linked").select("a", "b")
+    found = connected(links.unionByName(_compared(_likely(_past_hubs(stars), nodes, percent), docs, size, percent)))
     # Components are named by their least document.
     named = nodes.join(found, "node", "left").select("node", "doc", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("doc").alias("least_doc"))
