@@ -320,15 +320,33 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         "nodes",
     )
     bucket = Window.partitionBy("key")
-    shared = (
+    shared = stored(
         _keys(docs, size, percent)
-        .select("key", "node", F.min("node").over(bucket).alias("hub"), F.max("node").over(bucket).alias("last"))
-        .where("node > hub")
+        .select("key", "node", F.min("node").over(bucket).alias("first"), F.max("node").over(bucket).alias("last"))
+        .where("first < last")
+        .select("key", "node")
+        .distinct(),
+        "buckets",
     )
-    # A bucket whose first and last node are its only ones holds no further pair.
-    crowded = F.max(F.col("node") < F.col("last")).over(bucket)
-    pairs = shared.select(F.col("node").alias("a"), F.col("hub").alias("b"), crowded.alias("others")).groupBy("a", "b").agg(
-        F.max("others").alias("others")
+    # The set with the most company is the likeliest origin of its near copies, so it differs least from each.
+    sized = shared.withColumn("held", F.count("*").over(bucket))
+    company = sized.groupBy("node").agg(F.sum("held").alias("company"))
+    met = stored(
+        sized.join(company, "node").withColumn("hub", F.max(F.struct("company", "node")).over(bucket)), "buckets"
+    )
+    # Where all sets of a bucket know one better hub from their other buckets, that one serves them here too.
+    best = met.groupBy("node").agg(F.max("hub").alias("best"))
+    one = F.min("best").over(bucket) == F.max("best").over(bucket)
+    pairs = (
+        met.join(best, "node")
+        .select(
+            F.col("node").alias("a"),
+            F.when(one, F.col("best.node")).otherwise(F.col("hub.node")).alias("b"),
+            ((F.col("held") > 2) | (one & (F.col("best") != F.col("hub")))).alias("others"),
+        )
+        .where("a <> b")
+        .groupBy("a", "b")
+        .agg(F.max("others").alias("others"))
     )
     stars = stored(_stars(_likely(stored(pairs, "hubs"), nodes, percent, "others"), docs, size, percent), "stars")
     links = stars.where("linked").select("a", "b")
