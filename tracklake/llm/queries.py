@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm import license_scan, phrase_index, set_join, sharding, url_terms
+from tracklake.llm import license_scan, main_text, packing, phrase_index, quality_rank, quality_rules, set_join, sharding, toxicity, url_terms
 from tracklake.session import read_table
 
 #: Hosts and path starts with a standing verdict.
@@ -61,3 +63,57 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: 85 % of four-word shingles in common."""
     grouped = set_join.near_copies(read_table(spark, folder, "documents"), size=4, percent=85)
     return grouped.withColumnRenamed("component", "component_id")
+
+
+def _not_remainder(parts: int, held_out: int) -> Column:
+    """Rows to learn from: all whose key's checksum does not leave ``held_out``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts != held_out
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics of every document, and whether the quality rules keep it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    field = quality_rules.learn_field(docs, read_table(spark, folder, "labels"))
+    return quality_rules.apply_rules(docs, field).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learnt without the held-out third of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    learnt = _not_remainder(3, 1)
+    ranking = quality_rank.learn_ranking(docs, read_table(spark, folder, "labels"), learnt)
+    scored = quality_rank.score_quality(docs, ranking)
+    return scored.select(
+        "doc_id", (~learnt).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt without the held-out quarter of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    learnt = _not_remainder(4, 2)
+    channel = toxicity.channel_from(toxicity.count_letters(docs))
+    lexicon = toxicity.learn_lexicon(docs, read_table(spark, folder, "labels"), channel, learnt)
+    return toxicity.score_toxicity(docs, lexicon, channel).select(
+        "doc_id", (~learnt).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars")
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens.
+
+    The tokenizer file lies in the folder that the environment variable
+    ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer)

@@ -28,11 +28,12 @@ class Alphabet:
     value: np.ndarray
 
 
-def _alphabet(outside: set[int]) -> Alphabet:
-    lowered = np.arange(256, dtype=np.uint64)
-    lowered[65:91] += np.uint64(32)
+def _alphabet(outside: set[int], cased: bool = False) -> Alphabet:
+    value = np.arange(256, dtype=np.uint64)
+    if not cased:
+        value[65:91] += np.uint64(32)
     inside = np.array([b not in outside for b in range(256)])
-    return Alphabet(inside, mix(lowered + np.uint64(1)))
+    return Alphabet(inside, mix(value + np.uint64(1)))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -44,6 +45,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 #: Words are runs without ASCII white space.
 SPACED = _alphabet({0x20, *range(0x09, 0x0E)})
+#: The same, with A-Z different from a-z.
+CASED = _alphabet({0x20, *range(0x09, 0x0E)}, cased=True)
+#: Runs without line ends, with A-Z different from a-z.
+LINES = _alphabet({0x0A}, cased=True)
 #: Words are runs of ASCII letters, digits and non-ASCII characters.
 ALNUM = _alphabet({*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)} - {*range(65, 91)})
 
@@ -90,8 +95,17 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def sums(part: Slice, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and factors: ``(sums[end] - sums[start]) * factors[start]`` depends on the bytes between only."""
+    size = len(part.data)
+    up, down = _powers(SLICE_BYTES if size < SLICE_BYTES else 2 << size.bit_length())
+    total = np.zeros(size + 1, np.uint64)
+    np.cumsum(alphabet.value[part.data] * up[:size], out=total[1:])
+    return total, down
+
+
 def split(part: Slice, alphabet: Alphabet) -> Words:
-    """All words of a slice. A-Z count as a-z in the hashes; no word spans two texts."""
+    """All words of a slice; no word spans two texts. A-Z count as a-z unless the alphabet tells them apart."""
     data, bounds = part.data, part.bounds
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = alphabet.inside[data]
@@ -102,10 +116,8 @@ def split(part: Slice, alphabet: Alphabet) -> Words:
     closes[:-1] &= ~inside[1:]
     closes[bounds[1:] - 1] = inside[bounds[1:] - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers(SLICE_BYTES if len(data) < SLICE_BYTES else 2 << len(data).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(alphabet.value[data] * up[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    total, down = sums(part, alphabet)
+    hashes = mix((total[ends] - total[starts]) * down[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
 
 
