@@ -54,12 +54,17 @@ def reach(a: int, b: int, percent: int) -> int:
 
 
 def _layout(size: float, total: int) -> int:
-    """How many of the segments get an allowance of 2: the cheapest choice for sets of ``size``."""
+    """How many of the segments get an allowance of 2: the cheapest choice for sets of ``size``.
+
+    A cost is the number of keys and the likely number of unrelated sets found.
+    Short texts may largely be passages of some eight n-grams that many texts share.
+    """
+    common = min(0.5, 8 / size)
 
     def cost(double: int) -> float:
         single = total - 2 * double
         share = size / (single + 2 * double)
-        wrong = 128 * (single * 0.5**share + double * 2 * share * 0.5 ** (2 * share - 1))
+        wrong = 128 * (single * common**share + double * 2 * share * common ** (2 * share - 1))
         return single + double * (2 * share + 1) + wrong
 
     return min(range(total // 2 + 1), key=cost)
