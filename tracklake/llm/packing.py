@@ -10,47 +10,81 @@ only the last window of a shard is not full.
 
 from __future__ import annotations
 
+import json
 from binascii import crc32
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tracklake.llm.storage import stored
 from tracklake.llm.words import mix
 
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 600_000
+_KNOWN_PARTS = 200_000
+#: Words of these characters are the same before and after Unicode normalisation, and lower-case letter by letter.
+_PLAIN = regex.compile("[!-~\u00c0-\u00ff]+")
 
 
-class WordTokenizer:
-    """A tokenizer that never joins words across ASCII white space, with its words remembered."""
+def _byte_letters() -> dict[int, int]:
+    """The letter by which byte-level vocabularies write each byte: itself if visible, else the next from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
+class _Parts(dict):
+    """Token ids of the parts into which words are split."""
+
+    def __init__(self, model):
+        self._tokenize, self._letters = model.tokenize, _byte_letters()
+
+    def __missing__(self, part: str) -> bytes:
+        found = self._tokenize(part.encode().decode("latin-1").translate(self._letters))
+        self[part] = ids = np.array([token.id for token in found], "<u4").tobytes()
+        return ids
+
+
+class WordTokenizer(dict):
+    """Token ids of words, remembered, for a tokenizer that never joins words across ASCII white space.
+
+    New words of plain characters skip the tokenizer's general path if it lower-cases
+    texts, splits them by a pattern and has a byte-level vocabulary.
+    """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self._model = Tokenizer.from_str(definition)
-        self._model.encode_special_tokens = True
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        """Token ids of each text, without special tokens."""
-        split = [text.encode().split() for text in texts]
-        fresh = set().union(*split).difference(self._known)
-        if len(self._known) + len(fresh) > _KNOWN_WORDS:
-            self._known.clear()
-            fresh = set().union(*split)
-        fresh = list(fresh)
-        for i in range(0, len(fresh), 5_000):
-            part = fresh[i : i + 5_000]
-            for word, found in zip(part, self._model.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
-        for found in split:
-            yield np.frombuffer(b"".join(map(self._known.__getitem__, found)), "<u4")
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.encode_special_tokens = True
+        self._parts, self._split = _Parts(self._whole.model), None
+        steps = json.loads(definition)
+        cleaned = [s["type"] for s in (steps["normalizer"] or {}).get("normalizers", ())]
+        cut = (steps["pre_tokenizer"] or {}).get("pretokenizers", ())
+        if cleaned == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in cut] == ["Split", "ByteLevel"]:
+            if cut[0]["invert"] and cut[0]["behavior"] == "Removed" and not cut[1]["use_regex"] and not cut[1]["add_prefix_space"]:
+                self._split = regex.compile(cut[0]["pattern"]["Regex"]).findall
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._split and _PLAIN.fullmatch(text):
+            ids = b"".join(map(self._parts.__getitem__, self._split(text.lower())))
+        else:
+            ids = np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text as little-endian 32-bit numbers, without special tokens."""
+        for known, most in ((self, _KNOWN_WORDS), (self._parts, _KNOWN_PARTS)):
+            if len(known) > most:
+                known.clear()
+        return b"".join(map(self.__getitem__, text.encode().split()))
 
 
 @lru_cache(maxsize=1)
@@ -151,12 +185,12 @@ def pack_documents(
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _tokenizer(definition.value)
+        model, last = _tokenizer(definition.value), end.to_bytes(4, "little")
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part, rows, row = batch.slice(first, 256), [], []
-                for i, ids in enumerate(model.encode(t or "" for t in part.column(1).to_pylist())):
-                    ids = np.append(ids, np.uint32(end)).astype("<u4")
+                for i, content in enumerate(part.column(1).to_pylist()):
+                    ids = np.frombuffer(model.encode(content or "") + last, "<u4")
                     near = int(mix(np.unique(ids).astype(np.uint64) + np.uint64(1)).min() >> np.uint64(1))
                     for start in range(0, len(ids), window):
                         piece = ids[start : start + window]
