@@ -58,6 +58,19 @@ def _as_number(value):
         return math.copysign(math.inf, value)
 
 
+def _parse_int(digits: str) -> int | float:
+    """An integer, or the nearest double where Python refuses to convert so many digits."""
+    try:
+        return int(digits)
+    except ValueError:
+        return float(digits)
+
+
+def _storable(text: str) -> str:
+    """``text`` with lone surrogates, which UTF-8 cannot hold, replaced."""
+    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _inspect_one(body) -> tuple:
     empty = (None,) * (len(_COLUMNS) - 1)
     if body is None:
@@ -67,8 +80,8 @@ def _inspect_one(body) -> tuple:
     except UnicodeDecodeError:
         return ("bad_utf8", *empty)
     try:
-        obj = json.loads(text)
-    except ValueError:
+        obj = json.loads(text, parse_int=_parse_int)
+    except (ValueError, RecursionError):  # too deeply nested to read counts as broken
         return ("bad_json", *empty)
     if not isinstance(obj, dict):
         return ("not_object", *empty)
@@ -78,12 +91,14 @@ def _inspect_one(body) -> tuple:
         date_kind = "string"
     else:
         date_kind = "other"
-    texts = [obj.get(name) if isinstance(obj.get(name), str) else None for name in TEXT_FIELDS]
+    texts = [_storable(obj[name]) if isinstance(obj.get(name), str) else None for name in TEXT_FIELDS]
     raw_duration = obj.get("duration_min")
-    duration_text = raw_duration if isinstance(raw_duration, str) else None
+    duration_text = _storable(raw_duration) if isinstance(raw_duration, str) else None
     genres = obj.get("genres")
     if not (isinstance(genres, list) and all(isinstance(g, str) for g in genres)):
         genres = None
+    else:
+        genres = [_storable(g) for g in genres]
     number = _as_number(raw_duration)
     # Arrow turns a pandas NaN into null, so NaN travels as a flag.
     is_nan = number is not None and math.isnan(number)
@@ -138,7 +153,7 @@ def _decode_base64(texts: pd.Series) -> pd.Series:
         if text is None:
             return None
         try:
-            return base64.b64decode(text)
+            return base64.b64decode(text.encode("ascii", "ignore"))
         except (binascii.Error, ValueError):
             return None
 

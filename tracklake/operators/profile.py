@@ -100,10 +100,14 @@ def number_lines(sorted_rows: DataFrame, order_cols: list[str]) -> DataFrame:
 
     Rows are range-partitioned by the order; each partition numbers its own
     rows, and a partition's offset is the number of rows in the partitions
-    before it (one small row per partition).
+    before it (one small row per partition). Range bounds are sampled anew
+    whenever a plan runs, so the partitioned rows are checkpointed: numbers
+    and offsets then refer to the same partitions.
     """
-    ordered = sorted_rows.repartitionByRange(*order_cols).withColumn(
-        "_part", F.spark_partition_id()
+    ordered = (
+        sorted_rows.repartitionByRange(*order_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
     local = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))

@@ -70,14 +70,17 @@ def _partition_summaries(column: str, k: int):
     return summarize
 
 
-def heavy_hitters(df: DataFrame, column: str, threshold: float = 0.05, k: int = 200) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, threshold: float = 0.05, k: int | None = None) -> DataFrame:
     """Keys holding at least ``threshold`` of the rows, with estimated counts.
 
     Every key at or above the threshold is reported; estimates are at most
     ``rows / (k + 1)`` below the true count, so no key below
     ``threshold - 1 / (k + 1)`` of the rows is reported. The row total is a
     plain count, which a Parquet scan answers without reading column data.
+    By default ``k`` follows from the threshold, so that no key below 0.8 times
+    the threshold is reported.
     """
+    k = k or max(100, math.ceil(5 / threshold))
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _partition_summaries(column, k), "key string, n long"
     )

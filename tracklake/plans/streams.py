@@ -16,7 +16,7 @@ from tracklake.operators import delivery, envelopes, sketches
 from tracklake.session import new_work_dir, read_table, table_path
 from tracklake.sources.files import stream_parquet
 from tracklake.streaming import aggregates, daily, deliver
-from tracklake.streaming.sinks import read_back, read_latest, run_available
+from tracklake.streaming.sinks import read_latest, run_available
 
 
 def _messages_path(folder: str) -> str:
@@ -27,20 +27,13 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_parquet(spark, _messages_path(folder), schemas.MESSAGE)
 
 
-def hot_routing_keys(spark: SparkSession, folder: str, threshold: float = 0.05) -> list[str]:
-    """Routing keys holding at least ``threshold`` of the messages (at most ~1/threshold keys)."""
-    messages = read_table(spark, folder, "track_messages")
-    return [r.partition_key for r in sketches.heavy_hitters(messages, "partition_key", threshold).collect()]
-
-
 def deliver_messages_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the stream to raw year/month folders and error folders; return the outcomes.
 
-    Hot routing keys, found in one bounded-memory pass, are written by
-    several tasks each; other months by one.
+    Months with many rows are written by several tasks each; other months by one.
     """
     folders = deliver.LakeFolders(new_work_dir(spark, "deliver"))
-    deliver.deliver(spark, _messages_path(folder), folders, hot_keys=hot_routing_keys(spark, folder))
+    deliver.deliver(spark, _messages_path(folder), folders)
     return deliver.delivery_outcomes(spark, folders)
 
 
@@ -125,15 +118,8 @@ def stream_daily_longest(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "dedupe")
-    run_available(
-        aggregates.dedupe_stream(_stream(spark, folder))
-        .writeStream.format("parquet")
-        .option("path", f"{root}/messages"),
-        f"{root}/_checkpoint",
-    )
-    return read_back(
-        spark, f"{root}/messages", "shard_id string, seq_no long, partition_key string, arrival_ts timestamp"
-    )
+    aggregates.dedupe_stream(_stream(spark, folder), f"{root}/messages", f"{root}/_checkpoint")
+    return aggregates.read_deduped(spark, f"{root}/messages").drop("arrival_hour", "batch_id")
 
 
 def arrival_minute_counts(spark: SparkSession, folder: str) -> DataFrame:

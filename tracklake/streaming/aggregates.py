@@ -95,15 +95,35 @@ def read_minute_counts(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def dedupe_stream(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a (shard, sequence) pair.
+def dedupe_stream(messages: DataFrame, table: str, checkpoint: str) -> None:
+    """Store each (shard, sequence) pair of the stream once, however late it comes.
 
-    Redeliveries repeat the original's arrival time, so state only needs to
-    remember a pair for ``delay`` of event time past the watermark.
+    Redeliveries repeat the original's arrival time, so a micro-batch only has to
+    look into the stored arrival hours that it touches itself.
     """
-    return (
-        messages.withWatermark("arrival_ts", delay)
-        .dropDuplicatesWithinWatermark(["shard_id", "seq_no"])
-        .select("shard_id", "seq_no", "partition_key", "arrival_ts")
-    )
+    columns = ["shard_id", "seq_no", "partition_key", "arrival_ts"]
+    hour = F.date_format("arrival_ts", "yyyy-MM-dd-HH")
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.select(*columns, hour.alias("arrival_hour")).dropDuplicates(["shard_id", "seq_no"])
+        if batch_id:
+            before = read_deduped(batch.sparkSession, table).where(F.col("batch_id") < batch_id)
+            hours = F.broadcast(fresh.select("arrival_hour").distinct())
+            stored = before.join(hours, "arrival_hour", "left_semi").select("shard_id", "seq_no")
+            fresh = fresh.join(stored, ["shard_id", "seq_no"], "left_anti")
+        (
+            fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .repartition("arrival_hour")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("arrival_hour", "batch_id")
+            .parquet(table)
+        )
+
+    sinks.run_available(messages.writeStream.foreachBatch(sink), checkpoint)
+
+
+def read_deduped(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(
+        "shard_id string, seq_no long, partition_key string, arrival_ts timestamp, arrival_hour string, batch_id long"
+    ).parquet(table)

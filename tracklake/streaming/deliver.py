@@ -19,13 +19,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake import schemas
 from tracklake.operators import delivery
 from tracklake.sources.files import stream_parquet
-from tracklake.streaming.sinks import observed_totals, run_available
+from tracklake.streaming.sinks import run_available
 
 
 @dataclass(frozen=True)
@@ -80,33 +81,38 @@ def deliver(
     folders: LakeFolders,
     route: delivery.Route = delivery.route_by_release_date,
     max_files_per_trigger: int | None = None,
-    hot_keys: list[str] | None = None,
-    writers_per_hot_partition: int = 8,
+    rows_per_file: int = 500_000,
 ) -> DeliveryReport:
     """Deliver all message files available now (resuming from the checkpoints)."""
     messages = stream_parquet(spark, messages_path, schemas.MESSAGE, max_files_per_trigger)
-    return deliver_stream(spark, messages, folders, route, hot_keys, writers_per_hot_partition)
+    return deliver_stream(spark, messages, folders, route, rows_per_file)
 
 
-def clustered_for_write(
-    delivered: DataFrame, hot_keys: list[str] | None, writers_per_hot_partition: int
-) -> DataFrame:
+def clustered_for_write(delivered: DataFrame, sizes: DataFrame, rows_per_file: int) -> DataFrame:
     """Cluster rows by (year, month) for the partitioned raw write.
 
-    Each month is written by one task, except months of a *hot* routing key
-    (a known heavy hitter, see ``sketches.heavy_hitters``): those rows are
-    salted over ``writers_per_hot_partition`` tasks by a hash of the message
-    id, so a month holding a large share of a batch does not land on one
-    task, while quiet months still produce one file per batch.
+    ``sizes`` (year, month, n) counts the logged rows of each month. A month is
+    split over as many tasks as it has ``rows_per_file`` rows, so a hot month does
+    not land on one task while quiet months still produce one file per batch.
     """
-    writers = delivered.sparkSession.sparkContext.defaultParallelism
-    salt = F.lit(0)
-    if hot_keys:
-        salt = F.when(
-            F.col("partition_key").isin(list(hot_keys)),
-            F.pmod(F.xxhash64("shard_id", "seq_no"), F.lit(writers_per_hot_partition)),
-        ).otherwise(F.lit(0))
-    return delivered.repartition(writers, "year", "month", salt)
+    split = sizes.where(F.col("n") > rows_per_file).select(
+        "year", "month", F.ceil(F.col("n") / rows_per_file).alias("writers")
+    )
+    salt = F.pmod(F.xxhash64("shard_id", "seq_no"), F.coalesce("writers", F.lit(1)))
+    tasks = int(delivered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return delivered.join(split, ["year", "month"], "left").repartition(tasks, "year", "month", salt)
+
+
+def _log_counts(spark: SparkSession, folders: LakeFolders) -> tuple[int, int]:
+    """Delivered and diverted rows in the delivery log; none before the first run."""
+    try:
+        log = spark.read.schema(schemas.DELIVERY_LOG).parquet(folders.log)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, 0
+    fine = F.col("error_type").isNull()
+    return tuple(log.agg(F.count_if(fine), F.count_if(~fine)).first())
 
 
 def deliver_stream(
@@ -114,25 +120,24 @@ def deliver_stream(
     messages: DataFrame,
     folders: LakeFolders,
     route: delivery.Route = delivery.route_by_release_date,
-    hot_keys: list[str] | None = None,
-    writers_per_hot_partition: int = 8,
+    rows_per_file: int = 500_000,
 ) -> DeliveryReport:
-    """Deliver a streaming DataFrame of messages (``schemas.MESSAGE`` columns)."""
-    counted = log_stream(messages, route).observe(
-        "delivery",
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("error_type").isNull()).alias("delivered"),
-        F.count_if(F.col("error_type").isNotNull()).alias("diverted"),
-    )
-    log_query = run_available(
-        counted.writeStream.format("parquet").option("path", folders.log),
+    """Deliver a streaming DataFrame of messages (``schemas.MESSAGE`` columns).
+
+    The report counts what this run added to the delivery log.
+    """
+    before = _log_counts(spark, folders)
+    run_available(
+        log_stream(messages, route).writeStream.format("parquet").option("path", folders.log),
         folders.checkpoint("log"),
     )
     log = spark.readStream.schema(schemas.DELIVERY_LOG).parquet(folders.log)
+    fine = F.col("error_type").isNull()
+    sizes = spark.read.schema(schemas.DELIVERY_LOG).parquet(folders.log).where(fine).groupBy("year", "month").agg(
+        F.count("*").alias("n")
+    )
     run_available(
-        clustered_for_write(
-            log.where(F.col("error_type").isNull()), hot_keys, writers_per_hot_partition
-        )
+        clustered_for_write(log.where(fine), sizes, rows_per_file)
         .select("line", "year", "month")
         .writeStream.format("text")
         .partitionBy("year", "month")
@@ -140,17 +145,15 @@ def deliver_stream(
         folders.checkpoint("raw"),
     )
     run_available(
-        log.where(F.col("error_type").isNotNull())
+        log.where(~fine)
         .select("shard_id", "seq_no", "partition_key", "arrival_ts", "data", "error_type")
         .writeStream.format("json")
         .partitionBy("error_type")
         .option("path", folders.errors),
         folders.checkpoint("errors"),
     )
-    totals = observed_totals(log_query, "delivery")
-    return DeliveryReport(
-        totals.get("rows", 0), totals.get("delivered", 0), totals.get("diverted", 0)
-    )
+    delivered, diverted = (now - then for now, then in zip(_log_counts(spark, folders), before))
+    return DeliveryReport(delivered + diverted, delivered, diverted)
 
 
 def delivery_outcomes(spark: SparkSession, folders: LakeFolders) -> DataFrame:

@@ -86,19 +86,3 @@ def run_available(
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-def observed_totals(query: StreamingQuery, name: str) -> dict[str, int]:
-    """Sum the metrics observed under ``name`` over the query's recent batches."""
-    totals: dict[str, int] = {}
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(name)
-        if metrics is None:
-            continue
-        for key, value in metrics.asDict().items():
-            totals[key] = totals.get(key, 0) + int(value or 0)
-    return totals
-
-
-def read_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
