@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tracklake.llm import words
 from tracklake.llm.components import connected
-from tracklake.llm.storage import bitmap, in_bitmap, stored
+from tracklake.llm.storage import bitmap, in_bitmap, places, stored, tally
 
 _GROWTH = 1.35
 _SPARE = 16
@@ -253,58 +253,122 @@ def _compared(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return _with_texts(pairs, docs).select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def difference_marks(grams: np.ndarray, hub: np.ndarray, percent: int) -> tuple[bool, np.ndarray, np.ndarray]:
-    """Whether a set is linked with a hub, and n-grams by which to find its links past the hub.
+@dataclass(frozen=True)
+class Differences:
+    """N-grams in which a set differs from a hub, and how many of them find its links past the hub.
 
     Two sets that differ from the hub in E and F differ from each other in
     |E| + |F| - 2 |E and F| n-grams. So sets that are linked with each other, but not
     both with the hub, have many differences in common, and by the prefix filter
-    one of the first few in a fixed order: n-grams that the hub lacks, then those
-    that only the hub has. The second array goes on for sets not linked with the
-    hub, whose partners may have fewer differences.
+    one of the ``first`` few in a fixed order. Up to ``last`` go the marks of a set not
+    linked with the hub, whose partners may have fewer differences.
     """
+
+    linked: bool
+    own: np.ndarray
+    gone: np.ndarray
+    first: int
+    last: int
+
+
+def differences(grams: np.ndarray, hub: np.ndarray, percent: int) -> Differences:
     own, gone = np.setdiff1d(grams, hub, assume_unique=True), np.setdiff1d(hub, grams, assume_unique=True)
     linked = _is_linked(len(grams), len(hub), len(grams) - len(own), percent)
-    differ = np.concatenate((own, gone))
+    differ = len(own) + len(gone)
     widest = reach(len(grams), len(grams) * 100 // percent, percent)
     larger = -(-max(0, len(grams) - len(hub)) * (100 - percent) // (100 + percent))
-    least = max(1, len(differ) - widest)
-    first = len(differ) - max(least, -(-(len(differ) + 1 - larger) // 2)) + 1
-    return linked, differ[:first], differ[first : 0 if linked else len(differ) - least + 1]
+    least = max(1, differ - widest)
+    first = differ - max(least, -(-(differ + 1 - larger) // 2)) + 1
+    return Differences(linked, own, gone, max(0, first), max(0, first if linked else differ - least + 1))
 
 
 def _stars(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``pairs`` of sets (a) and hubs (b) with ``linked``, ``marks`` and ``more`` marks."""
+    """``pairs`` of sets (a) and hubs (b) with ``linked`` and, where others are near, their differences."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, marks, more = [], [], []
+            rows = []
             for a, b, others in zip(gram_sets(batch.column(3), size), gram_sets(batch.column(4), size), batch.column(2).to_pylist()):
-                found, first, rest = difference_marks(a, b, percent)
-                linked.append(found)
-                marks.append(first.view(np.int64) if others else None)
-                more.append(rest.view(np.int64) if others else None)
-            kind = pa.list_(pa.int64())
-            yield pa.record_batch(
-                [*batch.columns[:2], pa.array(linked, pa.bool_()), pa.array(marks, kind), pa.array(more, kind)],
-                ["a", "b", "linked", "marks", "more"],
-            )
+                d = differences(a, b, percent)
+                rows.append((d.linked, len(a), *((d.own.view(np.int64), d.gone.view(np.int64), d.first, d.last) if others else [None] * 4)))
+            if rows:
+                kinds = (pa.bool_(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.int32())
+                yield pa.record_batch(
+                    [*batch.columns[:2], *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
+                    ["a", "b", "linked", "n", "own", "gone", "first", "last"],
+                )
 
     return _with_texts(pairs, docs).select("a", "b", "others", "text_a", "text_b").mapInArrow(
-        compare, "a long, b long, linked boolean, marks array<long>, more array<long>"
+        compare, "a long, b long, linked boolean, n int, own array<long>, gone array<long>, first int, last int"
+    )
+
+
+def _marks(stars: DataFrame) -> DataFrame:
+    """(a, b, component, linked, n, further, differ, left, mark): each set's marks, rare n-grams first.
+
+    ``differ`` counts all of a set's differences from the hub, ``left`` those from the mark on.
+    N-grams that the hub lacks come before those that only the hub has. Passages
+    that many texts share thus hardly ever serve as marks.
+    """
+    stars = stars.where("own is not null")
+    grams = stars.select(F.explode(F.concat("own", "gone")).alias("gram"))
+    frequency = stars.sparkSession.sparkContext.broadcast(tally(grams, F.col("gram")))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, held = [], []
+            own, gone = batch.column(5), batch.column(6)
+            for i, (first, last) in enumerate(zip(batch.column(7).to_pylist(), batch.column(8).to_pylist())):
+                marks = np.concatenate([_rarest_first(c[i].values.to_numpy(), frequency.value) for c in (own, gone)])
+                chosen.append(marks[:last])
+                held.append((len(chosen[-1]), first, len(marks)))
+            if chosen:
+                count, first, differ = np.array(held).T
+                row = np.repeat(np.arange(len(count)), count)
+                place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                counts = (place >= first[row], differ[row], differ[row] - place, np.concatenate(chosen))
+                yield pa.record_batch(
+                    [*(c.take(pa.array(row)) for c in batch.columns[:5]), *map(pa.array, counts)],
+                    ["a", "b", "component", "linked", "n", "further", "differ", "left", "mark"],
+                )
+
+    return stars.select("a", "b", "component", "linked", "n", "own", "gone", "first", "last").mapInArrow(
+        choose, "a long, b long, component long, linked boolean, n int, further boolean, differ long, left long, mark long"
     )
 
 
-def _past_hubs(stars: DataFrame) -> DataFrame:
-    """Pairs of sets around one hub that may be linked though one of them is not linked with it."""
-    marks = stars.select("a", "b", "linked", F.explode("marks").alias("mark"))
-    more = stars.where("not linked").select("a", "b", F.explode("more").alias("mark"))
-    one, two = marks.alias("l"), marks.alias("r")
-    same = (F.col("l.mark") == F.col("r.mark")) & (F.col("l.b") == F.col("r.b"))
-    far = one.join(two, same & (F.col("l.a") < F.col("r.a")) & ~(F.col("l.linked") & F.col("r.linked")))
-    close = more.alias("l").join(marks.where("linked").alias("r"), same)
-    both = far.select("l.a", F.col("r.a").alias("b")).union(close.select("l.a", F.col("r.a").alias("b")))
-    return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _rarest_first(grams: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    return grams[np.lexsort((grams, frequency[places(grams.view(np.uint64), frequency)]))]
+
+
+def _past_hubs(marks: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets around one hub that may be linked and whose components are still apart.
+
+    Two such sets can't both lie in the largest component that has the mark, so
+    the members of a large group of near copies are never paired with each other.
+    At the first mark that two sets share, those left bound how many they share.
+    """
+    spread = (
+        marks.groupBy("b", "mark", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("b", "mark")
+        .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("components"))
+        .where("components > 1")
+        .drop("components")
+    )
+    marks = stored(marks.join(spread, ["b", "mark"]), "marks")
+    met = marks.where("component <> largest").alias("l").join(
+        marks.alias("r"),
+        (F.col("l.mark") == F.col("r.mark"))
+        & (F.col("l.b") == F.col("r.b"))
+        & (F.col("l.component") != F.col("r.component"))
+        & F.expr("(not l.further or r.linked) and (not r.further or l.linked)")
+        & F.expr(
+            "greatest(abs(l.n - r.n), l.differ + r.differ - 2 * least(l.left, r.left))"
+            f" * {100 + percent} <= (l.n + r.n) * {100 - percent}L"
+        ),
+    )
+    return met.select(F.least("l.a", "r.a").alias("a"), F.greatest("l.a", "r.a").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -354,8 +418,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         .agg(F.max("others").alias("others"))
     )
     stars = stored(_stars(_likely(stored(pairs, "hubs"), nodes, percent, "others"), docs, size, percent), "stars")
-    links = stars.where("linked").select("a", "b")
-    found = connected(links.unionByName(_compared(_likely(_past_hubs(stars), nodes, percent), docs, size, percent)))
+    near = connected(stars.where("linked").select("a", "b"))
+    placed = stars.join(near.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    past = _compared(_likely(_past_hubs(stored(_marks(placed), "marks"), percent), nodes, percent), docs, size, percent)
+    found = connected(near.toDF("a", "b").unionByName(past))
     # Components are named by their least document.
     named = nodes.join(found, "node", "left").select("node", "doc", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("doc").alias("least_doc"))

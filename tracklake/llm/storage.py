@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and bitmaps of fixed size."""
+"""Intermediate tables in the shared folder, and bitmaps and counters of fixed size."""
 
 from __future__ import annotations
 
@@ -43,3 +43,20 @@ def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bits = len(bitmap).bit_length() + 5
     place = hashes >> np.uint64(64 - bits)
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def tally(hashes: DataFrame, column: Column, bits: int = 20) -> np.ndarray:
+    """How often 64-bit hashes occur, by their first ``bits`` bits.
+
+    Hashes that share these bits share a counter, so a count is never too low and
+    the size (8 MB by default) does not depend on the number of rows.
+    """
+    table = hashes.groupBy(F.shiftrightunsigned(column, 64 - bits).alias("place")).agg(F.count("*").alias("n")).toArrow()
+    found = np.zeros(1 << bits, np.int64)
+    found[table["place"].to_numpy()] = table["n"].to_numpy()
+    return found
+
+
+def places(hashes: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    """Where ``tally`` counts the unsigned 64-bit ``hashes``."""
+    return hashes >> np.uint64(65 - len(counters).bit_length())
