@@ -62,3 +62,30 @@ def test_salted_write_splits_hot_month(spark):
     hot = [r["count"] for r in per_file if r.month == "10"]
     assert len(hot) >= 6 and max(hot) <= 250
     assert sorted(r.month for r in per_file if r.year == "2024") == ["01", "02"]
+
+
+def test_registered_folder_feeds_the_daily_and_monthly_jobs(spark, tiny):
+    checkpoint_root(spark)
+    raw = spark.read.parquet(os.path.join(tiny, "raw_tracks.parquet")).where("year in ('1997', '2001')")
+    root = tempfile.mkdtemp(prefix="folder-")
+    raw.write.partitionBy("year", "month").parquet(root + "/raw")
+    table = catalog.register_folder(spark, "raw_tracks", root + "/raw", "parquet", "folder_tests")
+    assert dict(spark.table(table).dtypes) == dict(raw.dtypes)
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == raw.select("year", "month").distinct().count()
+    assert catalog.refresh_table(spark, table).count() == 0
+    mart_io.monthly_from_table(spark, table, root + "/monthly")
+    mart_io.daily_from_table(spark, table, root + "/daily")
+    months = marts.duration_per_month(raw)
+    assert sorted(mart_io.read_monthly(spark, root + "/monthly").collect()) == sorted(months.collect())
+    assert mart_io.read_daily(spark, root + "/daily").count() == marts.longest_per_day(raw).count()
+
+
+def test_refresh_reports_changed_types_and_missing_columns(spark):
+    checkpoint_root(spark)
+    path = tempfile.mkdtemp(prefix="types-") + "/t"
+    # Made-up partitions: column n is a number in two of them and text in the third.
+    for part, kind in (("1", "int"), ("2", "int"), ("3", "string")):
+        spark.sql(f"SELECT CAST(7 AS {kind}) AS n, '{part}' AS p").write.mode("append").partitionBy("p").parquet(path)
+    table = catalog.register_table(spark, "types", path, "parquet", [("n", "int"), ("gone", "string")], ["p"], "folder_tests")
+    found = {tuple(row) for row in catalog.refresh_table(spark, table).collect()}
+    assert found == {("type_change", "n", "string"), ("missing_column", "gone", None)}

@@ -60,16 +60,21 @@ def read_monthly(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.MONTHLY).parquet(path).select(*marts.MONTHLY_COLUMNS)
 
 
+def daily_from_table(spark: SparkSession, table: str, path: str) -> None:
+    """Write the daily top tracks of a registered raw table to ``path``."""
+    write_daily(marts.longest_per_day(spark.table(table)), path)
+
+
+def monthly_from_table(spark: SparkSession, table: str, path: str) -> None:
+    """Write the monthly durations of a registered raw table to ``path``."""
+    write_monthly(marts.duration_per_month(spark.table(table)), path)
+
+
 def sorted_months(monthly: DataFrame) -> DataFrame:
     """Monthly totals in year, month order (string order: ``unknown`` after digits)."""
     return monthly.orderBy("year", "month")
 
 
-# A salt plan has one row per (year, month); beyond this many rows it is
-# joined with a shuffle instead of being broadcast.
-MAX_BROADCAST_PLAN_ROWS = 200_000
-
-
 def write_salted(df: DataFrame, path: str, budget: int = 50_000) -> None:
     """Write ``df`` partitioned by (year, month) with about ``budget`` rows per task.
 
@@ -77,15 +82,13 @@ def write_salted(df: DataFrame, path: str, budget: int = 50_000) -> None:
     buckets; rows get a bucket from a hash of their values, and the rows are
     range-partitioned on (year, month, bucket) into ``rows / budget`` tasks.
     A hot month is therefore split over many tasks, while quiet months share
-    a task. The plan is materialized in the shared checkpoint folder, its size
-    checked, and broadcast only when small.
+    a task. The plan is materialized in the shared checkpoint folder; adaptive
+    execution picks the join from its measured size.
     """
     plan = marts.salt_plan(df, budget).select("year", "month", "n", "n_buckets").checkpoint()
-    n_months = plan.count()
     total = plan.agg(F.sum("n")).first()[0] or 0
-    side = F.broadcast(plan) if n_months <= MAX_BROADCAST_PLAN_ROWS else plan
     keyed = df.alias("d").join(
-        side.alias("p"),
+        plan.alias("p"),
         F.col("d.year").eqNullSafe(F.col("p.year")) & F.col("d.month").eqNullSafe(F.col("p.month")),
     )
     bucket = F.pmod(F.xxhash64(*[F.col(f"d.{c}") for c in df.columns]), F.col("p.n_buckets"))
