@@ -23,20 +23,24 @@ from pyspark.sql import functions as F
 from tracklake.llm import words
 from tracklake.llm.lines import labelled_sample
 
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Letters that a character may stand for, besides itself.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou",
+    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": _LETTERS,
 }
-_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _STAND_INS = re.escape("".join(LOOKALIKES))
-#: Single letters with spaces between them; a letter three times running; stand-ins inside a word.
+#: Single characters with spaces between them; words with a letter and a stand-in; words with a letter three times running.
 _DISGUISED = re.compile(
-    rf"(?<![^\W_])(?:[a-z][ ._-]){{3,}}[a-z](?![^\W_])"
-    rf"|[a-z{_STAND_INS}]*([a-z])\1\1[a-z{_STAND_INS}]*"
-    rf"|[{_STAND_INS}]{{0,2}}[a-z]+[{_STAND_INS}]+[a-z][a-z{_STAND_INS}]*",
+    rf"(?<![^\W_])(?:[a-z{_STAND_INS}][\s._-]+){{2,}}[a-z{_STAND_INS}](?![^\W_])"
+    rf"|(?<![a-z{_STAND_INS}])(?:[a-z]++[{_STAND_INS}]|[{_STAND_INS}]++[a-z])[a-z{_STAND_INS}]*"
+    rf"|(?<![a-z{_STAND_INS}])[a-z]*?([a-z])\1\1[a-z]*",
     re.IGNORECASE | re.ASCII,
 )
+_SEPARATORS = re.compile(r"[\s._-]+")
+_PLAIN = re.compile("[a-z]+", re.IGNORECASE | re.ASCII)
+#: What may stand around a disguised word: punctuation, and the words "a" and "I" before spaced letters.
+_AROUND = re.compile(r"\A(?:[(!|+*]+|[ai][\s._-]+)|[(!|+*]+\Z", re.IGNORECASE)
 _PREFIXES = range(3, 9)
 
 
@@ -74,9 +78,7 @@ class Channel:
         repeated three times or more is read once or twice.
         """
         runs: list[list] = []
-        for character in word.lower():
-            if character in " ._-":
-                continue
+        for character in _SEPARATORS.sub("", word.lower()):
             if runs and runs[-1][0] == character:
                 runs[-1][1] += 1
             else:
@@ -104,9 +106,24 @@ class Channel:
         ended = {p: c + self.follows[_LETTERS.find(p[-1:]) + 1 if p else 0, 0] for p, c in paths.items()}
         return max(ended, key=lambda p: ended[p] / (len(p) + 1))
 
-    def restore(self, text: str) -> str:
-        """``text`` with every disguised word followed by its plain spelling."""
-        return _DISGUISED.sub(lambda found: f"{found[0]} {self.decode(found[0])}", text)
+    def readings(self, word: str) -> str:
+        """A disguised word followed by its plain spellings, without and with what stands around it."""
+        if not _PLAIN.search(word):
+            return word
+        inner = _AROUND.sub("", word)
+        inner = [] if inner == word or _PLAIN.fullmatch(inner) else [self.decode(inner)]
+        return " ".join([word, *inner, self.decode(word)])
+
+    def restore(self, text: str, known: dict[str, str] | None = None) -> str:
+        """``text`` with every disguised word followed by its plain spellings; ``known`` remembers them."""
+        known = {} if known is None else known
+
+        def read(found: re.Match) -> str:
+            if found[0] not in known:
+                known[found[0]] = self.readings(found[0])
+            return known[found[0]]
+
+        return _DISGUISED.sub(read, text)
 
 
 def channel_from(counts: np.ndarray) -> Channel:
@@ -217,7 +234,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """Fit on at most ``bound`` labelled documents (``toxic`` 1 or 0)."""
     sample = labelled_sample(docs, labels, "toxic", usable, bound).orderBy(F.xxhash64("text"), "text").toArrow()
-    texts = [channel.restore(t or "") for t in sample["text"].to_pylist()]
+    known: dict[str, str] = {}
+    texts = [channel.restore(t or "", known) for t in sample["text"].to_pylist()]
     return fit_lexicon(texts, sample["label"].to_numpy() > 0.5)
 
 
@@ -230,9 +248,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, channel: Channel, text: st
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        found = []
+        found, known = [], {}
         for start in range(0, len(texts), 500):
-            column = pa.array([channel.restore(t or "") for t in texts.iloc[start : start + 500]], pa.large_string())
+            column = pa.array([channel.restore(t or "", known) for t in texts.iloc[start : start + 500]], pa.large_string())
             found += [lexicon.score(lexicon.evidence(part)) for part in words.slices(column)]
         return pd.Series(np.concatenate(found) if found else np.zeros(0))
 
