@@ -4,6 +4,7 @@ Markup is stripped so that every text block becomes a line and every menu,
 footer, advert and the like leaves a gap of empty lines. Text lengths summed
 over a window of lines surge where running text begins and dive to nothing in
 the gaps; the text between such points is kept if enough of it is not links.
+Text in an <article> or <main> weighs more.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _NAMES = re.compile(r"""(?:\A|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Elements whose blocks belong together.
+_CONTAINERS = frozenset("body div section article main td form fieldset center".split())
 _WORD = re.compile(r"[a-z]+")
 _HIDDEN = re.compile(r"""(?:\A|\s)hidden(?:\s|=|\Z)|display\s*:\s*none""", re.IGNORECASE)
 
@@ -55,9 +58,10 @@ def _is_left_out(tag: str, attributes: str) -> bool:
     return not LEFT_OUT_NAMES.isdisjoint(_WORD.findall(names)) or _HIDDEN.search(attributes) is not None
 
 
-def lines_of(html: str, window: int) -> list[tuple[str, int, bool]]:
-    """Lines of a page as (text, characters in links, inside an article); gaps are ``window`` empty lines."""
-    lines: list[tuple[str, int, bool]] = []
+def lines_of(html: str, window: int) -> list[tuple[str, int, bool, int]]:
+    """Lines of a page as (text, characters in links, inside an article, number of the container); gaps are ``window`` empty lines."""
+    lines: list[tuple[str, int, bool, int]] = []
+    around, containers = [("", 0)], 0
     pieces: list[str] = []
     linked, link, inside, skipped, depth, at = 0, 0, 0, "", 0, 0
 
@@ -65,7 +69,7 @@ def lines_of(html: str, window: int) -> list[tuple[str, int, bool]]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            lines.append((text, min(linked, len(text)), inside > 0))
+            lines.append((text, min(linked, len(text)), inside > 0, around[-1][1]))
         pieces.clear()
         linked = 0
 
@@ -95,7 +99,7 @@ def lines_of(html: str, window: int) -> list[tuple[str, int, bool]]:
         if not closing and tag not in _VOID and _is_left_out(tag, attributes):
             if tag not in _INLINE:
                 end_line()
-                lines += [("", 0, False)] * window
+                lines += [("", 0, False, -1)] * window
             if tag in _RAW:
                 end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
@@ -108,33 +112,46 @@ def lines_of(html: str, window: int) -> list[tuple[str, int, bool]]:
             pieces.append(" ")
         elif tag not in _INLINE:
             end_line()
+            if tag in _CONTAINERS and not closing:
+                containers += 1
+                around.append((tag, containers))
+            elif tag in _CONTAINERS and any(tag == name for name, _ in around):
+                while around.pop()[0] != tag:
+                    pass
             if tag in ("article", "main"):
                 inside = max(0, inside - 1) if closing else inside + 1
-                lines += [("", 0, False)] * window
+                lines += [("", 0, False, -1)] * window
     end_line()
     return lines
 
 
-def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
+def main_text(html: str | None, window: int = 3, surge: int = 80, weight: int = 4) -> str:
     """The article of a page: its blocks in page order, joined by spaces.
 
-    Where a page marks its article, all text between gaps inside it is kept.
-    Elsewhere, text between a surge and a dive is kept if some ``window`` lines
-    there hold ``surge`` characters outside links.
+    Text between a surge and a dive is kept if some ``window`` lines there hold
+    ``surge`` characters outside links; those in an <article> or <main> count
+    ``weight`` times. Shorter text that is not mostly links is kept between two such
+    stretches, and where it shares their container. If no text is that long, all
+    text in an <article> or <main> outside links is kept.
     """
     lines = lines_of(html or "", window)
-    marked = any(inside for _, _, inside in lines)
-    length = np.array([len(text) if inside or not marked else 0 for text, _, inside in lines] + [0] * window)
-    free = length - np.array([links if inside or not marked else 0 for _, links, inside in lines] + [0] * window)
-    sums, plain = (np.convolve(x, np.ones(window, np.int64))[: len(x)] for x in (length, free))
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], sums > 0, [False]))))
-    kept = [
-        text
-        for start, end in edges.reshape(-1, 2).tolist()
-        if marked or plain[start:end].max() >= surge
-        for (text, _, _), n in zip(lines[start:end], length[start:end].tolist())
-        if n
-    ]
+    length = np.array([len(text) for text, *_ in lines] + [0] * window)
+    free = length - np.array([linked for _, linked, _, _ in lines] + [0] * window)
+    heavy = free * np.array([weight if inside else 1 for _, _, inside, _ in lines] + [1] * window)
+    sums, plain = (np.convolve(x, np.ones(window, np.int64))[: len(x)] for x in (length, heavy))
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], sums > 0, [False])))).reshape(-1, 2).tolist()
+    surges = [i for i, (start, end) in enumerate(edges) if plain[start:end].max() >= surge]
+    if not surges:  # a page with little text: what its article has
+        surges = [i for i, (start, end) in enumerate(edges) if (heavy > free)[start:end].any()]
+    strong = set(surges)
+    homes = {lines[at][3] for i in surges for at in range(edges[i][0], min(edges[i][1], len(lines))) if length[at]}
+    kept = []
+    for i, (start, end) in enumerate(edges):
+        whole = i in strong
+        if not surges or not whole and 2 * free[start:end].sum() < length[start:end].sum():
+            continue
+        whole = whole or surges[0] < i < surges[-1]
+        kept += [text for text, _, _, home in lines[start:end] if text and (whole or home in homes)]
     return " ".join(kept)
 
 
