@@ -43,25 +43,74 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _NAMES = re.compile(r"""(?:\A|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Talk under an article may be longer than the article.
+_TALK = frozenset("comment comments commentlist respond disqus reply replies".split())
 #: Elements whose blocks belong together.
 _CONTAINERS = frozenset("body div section article main td form fieldset center".split())
 _WORD = re.compile(r"[a-z]+")
 _HIDDEN = re.compile(r"""(?:\A|\s)hidden(?:\s|=|\Z)|display\s*:\s*none""", re.IGNORECASE)
 
 
-def _is_left_out(tag: str, attributes: str) -> bool:
-    if tag in LEFT_OUT:
+def _names(attributes: str) -> list[str]:
+    return _WORD.findall(" ".join("".join(found) for found in _NAMES.findall(attributes)).lower())
+
+
+def _is_left_out(tag: str, attributes: str, wraps: bool = False) -> bool:
+    """Whether an element is dropped; one that ``wraps`` the page's text isn't for its names or as a form."""
+    if tag in LEFT_OUT and not (wraps and tag == "form"):
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return tag == "article" and "comment" in attributes.lower()
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-    return not LEFT_OUT_NAMES.isdisjoint(_WORD.findall(names)) or _HIDDEN.search(attributes) is not None
+    return not wraps and not LEFT_OUT_NAMES.isdisjoint(_names(attributes)) or _HIDDEN.search(attributes) is not None
+
+
+def _wrappers(html: str) -> set[int]:
+    """Where forms and elements with names of left-out parts begin that hold most of the page's text.
+
+    That is most of the text in articles or most of the running text, which is
+    outside links, menus and the like. Running text proves nothing for comments, nor,
+    where the page has an article elsewhere, for elements with no other names.
+    """
+    opened: dict[str, list[tuple[int, int, int, int]]] = {}
+    held: list[tuple[int, int, int, int]] = []
+    running = marked = link = inside = quiet = at = 0
+    while found := _TAG.search(html, at):
+        if not (link or quiet):
+            length = len(html[at : found.start()].strip())
+            running += length
+            marked += length if inside else 0
+        at = found.end()
+        tag = (found[2] or found[5] or "").lower()
+        if not tag or tag in _VOID or tag in _SELF_ENDING:
+            continue
+        closing, attributes = bool(found[1] or found[4]), found[3] or found[6] or ""
+        if tag in _RAW:
+            end = None if closing else re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
+            at = at if closing else end.end() if end else len(html)
+        elif tag == "a":
+            link = not closing
+        elif tag in ("article", "main"):
+            inside = max(0, inside + (-1 if closing else 1))
+        elif tag in LEFT_OUT and tag != "form":
+            quiet = max(0, quiet + (-1 if closing else 1))
+        elif not closing:
+            names = _names(attributes) if attributes else []
+            named = tag == "form" or not LEFT_OUT_NAMES.isdisjoint(names)
+            trust = 0 if not _TALK.isdisjoint(names) else 1 if names and LEFT_OUT_NAMES.issuperset(names) else 2
+            opened.setdefault(tag, []).append((found.start() if named else -1, trust, running, marked))
+        elif opened.get(tag):
+            start, trust, before, marked_before = opened[tag].pop()
+            if start >= 0:
+                held.append((start, trust, running - before, marked - marked_before))
+    running += 0 if link or quiet else len(html[at:].strip())
+    held += [(start, trust, running - n, marked - m) for left in opened.values() for start, trust, n, m in left if start >= 0]
+    return {start for start, trust, n, m in held if 2 * m > marked or 2 * n > running and trust > (marked > 0)}
 
 
 def lines_of(html: str, window: int) -> list[tuple[str, int, bool, int]]:
     """Lines of a page as (text, characters in links, inside an article, number of the container); gaps are ``window`` empty lines."""
     lines: list[tuple[str, int, bool, int]] = []
-    around, containers = [("", 0)], 0
+    wrappers, around, containers = _wrappers(html), [("", 0)], 0
     pieces: list[str] = []
     linked, link, inside, skipped, depth, at = 0, 0, 0, "", 0, 0
 
@@ -96,7 +145,7 @@ def lines_of(html: str, window: int) -> list[tuple[str, int, bool, int]]:
             if depth <= 0:
                 skipped = ""
             continue
-        if not closing and tag not in _VOID and _is_left_out(tag, attributes):
+        if not closing and tag not in _VOID and _is_left_out(tag, attributes, found.start() in wrappers):
             if tag not in _INLINE:
                 end_line()
                 lines += [("", 0, False, -1)] * window
@@ -159,7 +208,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Adds ``main_text``, replacing a column of that name; pages without an article get an empty one.
 
     Null and empty pages have none. Broken markup is read as far as it makes
-    sense: an unclosed menu or advert takes the rest of the page with it.
+    sense: an unclosed menu or advert takes the rest of the page with it, unless
+    that is most of the page's text.
     """
 
     @F.pandas_udf("string")
