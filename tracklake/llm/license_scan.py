@@ -188,7 +188,7 @@ def scan_licenses(
     return docs.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(scan, schema)
 
 
-_SENTENCE_END = np.isin(np.arange(256), np.frombuffer(b".!?:;\n\r", np.uint8))
+_SENTENCE_END = np.isin(np.arange(256), np.frombuffer(b".!?:;\n", np.uint8))
 
 
 def blocks_with(part: words.Slice, found: words.Words, prefix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -200,7 +200,11 @@ def blocks_with(part: words.Slice, found: words.Words, prefix: np.ndarray) -> It
     if not len(rare):
         return
     lines = np.flatnonzero(part.data == 10)
-    lines = lines[_SENTENCE_END[part.data[np.maximum(lines - 1, 0)]]]
+    before = np.maximum(lines - 1, 0)
+    if (part.data[before] == 13).any():  # Windows line ends: what stands before the \r counts
+        solid = np.flatnonzero(part.data != 13)
+        before = solid[np.maximum(np.searchsorted(solid, lines) - 1, 0)]
+    lines = lines[_SENTENCE_END[part.data[before]]]
     cuts = np.union1d(lines, part.bounds)
     edges = np.searchsorted(found.starts, cuts)
     for block in np.unique(np.searchsorted(edges, rare, "right")).tolist():
