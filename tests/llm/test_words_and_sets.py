@@ -81,6 +81,17 @@ def test_near_copies_equal_brute_force(spark, size, percent):
     assert got == brute_components(rows, size, percent)
 
 
+def test_near_copies_around_a_text_without_a_key(spark):
+    rows = []
+    for group in range(12):  # in each group the text without a key has most in common with the others
+        base = [f"g{group}w{i}" for i in range(60)]
+        rows.append((None, " ".join(base)))
+        rows += [(10 * group + i, " ".join([*base[:at], "new", *base[at + 1 :]])) for i, at in enumerate((1, 57, 58))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component"] for r in set_join.near_copies(docs).where("doc_id is not null").collect()}
+    assert got == {key: key // 10 * 10 for key, _ in rows if key is not None}
+
+
 def test_near_copies_of_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert set_join.near_copies(docs).count() == 0

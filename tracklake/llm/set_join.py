@@ -390,7 +390,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     )
     bucket = Window.partitionBy("key")
     shared = stored(
-        _keys(docs, size, percent)
+        _keys(docs.where("doc is not null"), size, percent)
         .select("key", "node", F.min("node").over(bucket).alias("first"), F.max("node").over(bucket).alias("last"))
         .where("first < last")
         .select("key", "node")
