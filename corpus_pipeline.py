@@ -15,6 +15,9 @@ from tracklake.llm import packing, phrase_index, quality_rank, quality_rules, se
 from tracklake.llm.storage import stored
 from tracklake.session import read_table
 
+#: The column with the rows' own keys.
+ROW = "_row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality ranking takes for good ones."""
@@ -28,20 +31,31 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality_rules.apply_rules(docs, field).where("kept").select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs`` with a key of its own for every row, as ``doc_id`` may be missing or repeated."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of every group of near copies.
 
-    Copies have a Jaccard similarity of 0.8 or more over five-word shingles.
+    Copies have a Jaccard similarity of 0.8 or more over five-word shingles. Of
+    repeated rows one stays, and rows without an id only where no copy has one.
+    Texts without words have no copies.
     """
-    copies = set_join.near_copies(docs, size=5, percent=80).where("component < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    groups = set_join.near_copies(rows, key=ROW, size=5, percent=80).select(ROW, "component")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col(ROW).alias("row"))
+    least = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component").agg(F.min(order)["row"].alias(ROW))
+    return rows.join(least, ROW, "left_semi").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a ten-word phrase of a benchmark item."""
-    _, matches = phrase_index.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = matches.where("kind = 'phrase'").select(F.col("doc").alias("doc_id")).distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    """Documents without a ten-word phrase of a benchmark item; each row is judged by its own text."""
+    rows = _numbered(docs)
+    _, matches = phrase_index.find_items(rows, read_table(spark, sf_dir, "benchmark"), key=ROW)
+    hit = matches.where("kind = 'phrase'").select(F.col("doc").alias(ROW)).distinct()
+    return rows.join(hit, ROW, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
