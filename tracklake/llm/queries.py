@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm import license_scan, main_text, packing, phrase_index, quality_rank, quality_rules, set_join, sharding, toxicity, url_terms
+from tracklake.llm import infilling, license_scan, main_text, packing, phrase_index, quality_rank, quality_rules, set_join, sharding, source_divergence, token_files, toxicity, url_terms
 from tracklake.session import read_table
 
 #: Hosts and path starts with a standing verdict.
@@ -117,3 +117,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer)
+
+
+def addressable_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as directly addressable token files; what the files hold of each, read back from them.
+
+    The tokenizer file lies in the folder that the environment variable
+    ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = token_files.write_token_files(read_table(spark, folder, "documents"), token_files.new_token_folder(spark), tokenizer)
+    return token_files.read_token_files(files).withColumnRenamed("doc", "doc_id")
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's form for fill-in-the-middle training, with checksums of the output and of the text rebuilt from it."""
+    done = infilling.rearrange_for_infilling(read_table(spark, folder, "documents"))
+    return done.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and each source's fifty most telling terms."""
+    docs = read_table(spark, folder, "documents").select("lang", "source", "text")
+    return source_divergence.compare_sources(source_divergence.count_terms(docs))

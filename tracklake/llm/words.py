@@ -52,6 +52,9 @@ LINES = _alphabet({0x0A}, cased=True)
 #: Words are runs of ASCII letters, digits and non-ASCII characters.
 ALNUM = _alphabet({*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)} - {*range(65, 91)})
 
+#: Words are runs of ASCII letters and non-ASCII characters.
+LETTERS = _alphabet({*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)})
+
 
 @dataclass(frozen=True)
 class Words:
@@ -121,6 +124,15 @@ def split(part: Slice, alphabet: Alphabet) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
 
 
+def spelled(part: Slice, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The words at these places as strings, with A-Z in lower case."""
+    size = ends - starts
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    data = part.data[np.repeat(starts - bounds[:-1], size) + np.arange(bounds[-1])]
+    data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+
 def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every ``size`` consecutive words; shorter sequences have none."""
     count = max(0, len(hashes) - size + 1)
