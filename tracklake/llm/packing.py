@@ -11,90 +11,23 @@ shard is not full.
 
 from __future__ import annotations
 
-import json
 from binascii import crc32
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tracklake.llm.storage import stored
+from tracklake.llm.token_ids import task_tokenizer
 from tracklake.llm.words import mix
 
-_KNOWN_WORDS = 600_000
-_KNOWN_PARTS = 200_000
 #: Tokens of a shard, on average at most; its index takes some 50 bytes for each.
 _SHARD_TOKENS = 8_000_000
-#: Words of these characters are the same before and after Unicode normalisation, and lower-case letter by letter.
-_PLAIN = regex.compile("[!-~\u00c0-\u00ff]+")
-
-
-def _byte_letters() -> dict[int, int]:
-    """The letter by which byte-level vocabularies write each byte: itself if visible, else the next from 256 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
-
-
-class _Parts(dict):
-    """Token ids of the parts into which words are split."""
-
-    def __init__(self, model):
-        self._tokenize, self._letters = model.tokenize, _byte_letters()
-
-    def __missing__(self, part: str) -> bytes:
-        found = self._tokenize(part.encode().decode("latin-1").translate(self._letters))
-        self[part] = ids = np.array([token.id for token in found], "<u4").tobytes()
-        return ids
-
-
-class WordTokenizer(dict):
-    """Token ids of words, remembered, for a tokenizer that never joins words across ASCII white space.
-
-    New words of plain characters skip the tokenizer's general path if it lower-cases
-    texts, splits them by a pattern and has a byte-level vocabulary.
-    """
-
-    def __init__(self, definition: str):
-        self._whole = Tokenizer.from_str(definition)
-        self._whole.encode_special_tokens = True
-        self._parts, self._split = _Parts(self._whole.model), None
-        steps = json.loads(definition)
-        cleaned = [s["type"] for s in (steps["normalizer"] or {}).get("normalizers", ())]
-        cut = (steps["pre_tokenizer"] or {}).get("pretokenizers", ())
-        if cleaned == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in cut] == ["Split", "ByteLevel"]:
-            if cut[0]["invert"] and cut[0]["behavior"] == "Removed" and not cut[1]["use_regex"] and not cut[1]["add_prefix_space"]:
-                self._split = regex.compile(cut[0]["pattern"]["Regex"]).findall
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if self._split and _PLAIN.fullmatch(text):
-            ids = b"".join(map(self._parts.__getitem__, self._split(text.lower())))
-        else:
-            ids = np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian 32-bit numbers, without special tokens."""
-        for known, most in ((self, _KNOWN_WORDS), (self._parts, _KNOWN_PARTS)):
-            if len(known) > most:
-                known.clear()
-        return b"".join(map(self.__getitem__, text.encode().split()))
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
-
 
 @dataclass(frozen=True)
 class Frequencies:
@@ -232,30 +165,29 @@ def pack_documents(
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, last = _tokenizer(definition.value), end.to_bytes(4, "little")
         held, n_pieces, n_tokens = np.zeros(0, np.int64), 0, 0
         names = ["doc", "start", "length", "crc", "n", "near", "ids"]
         doc_type, kinds = None, [pa.int64()] * 5 + [pa.binary()]
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                part, rows, row, terms = batch.slice(first, 256), [], [], [np.zeros(0, np.int64)]
-                for i, content in enumerate(part.column(1).to_pylist()):
-                    ids = np.frombuffer(model.encode(content or "") + last, "<u4")
-                    distinct = np.unique(ids)
-                    near = int(mix(distinct.astype(np.uint64) + np.uint64(1)).min() >> np.uint64(1))
-                    for start in range(0, len(ids), window):
-                        piece = ids[start : start + window]
-                        full = len(piece) == window
-                        terms.append(distinct if len(piece) == len(ids) else np.unique(piece))
-                        rows.append((start, len(piece), crc32(piece.tobytes()), len(ids), near, None if full else piece.tobytes()))
-                        row.append(i)
-                    n_tokens += len(ids)
-                n_pieces += len(rows)
-                more = np.bincount(np.concatenate(terms).astype(np.int64), minlength=len(held))
-                more[: len(held)] += held
-                held, doc_type = more, part.column(0).type
-                new = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-                yield pa.record_batch([part.column(0).take(pa.array(row)), *new], names)
+        with task_tokenizer(definition.value) as model:
+            for batch in batches:
+                for first in range(0, len(batch), 256):
+                    part, rows, row, terms = batch.slice(first, 256), [], [], [np.zeros(0, np.int64)]
+                    for i, ids in enumerate(model.texts(part.column(1), end)):
+                        distinct = np.unique(ids)
+                        near = int(mix(distinct.astype(np.uint64) + np.uint64(1)).min() >> np.uint64(1))
+                        for start in range(0, len(ids), window):
+                            piece = ids[start : start + window]
+                            full = len(piece) == window
+                            terms.append(distinct if len(piece) == len(ids) else np.unique(piece))
+                            rows.append((start, len(piece), crc32(piece.tobytes()), len(ids), near, None if full else piece.tobytes()))
+                            row.append(i)
+                        n_tokens += len(ids)
+                    n_pieces += len(rows)
+                    more = np.bincount(np.concatenate(terms).astype(np.int64), minlength=len(held))
+                    more[: len(held)] += held
+                    held, doc_type = more, part.column(0).type
+                    new = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+                    yield pa.record_batch([part.column(0).take(pa.array(row)), *new], names)
         if n_pieces:  # a last row without a document, with the task's counts
             new = [pa.array([x], k) for x, k in zip((-1, n_pieces, 0, n_tokens, 0, held.astype("<i8").tobytes()), kinds)]
             yield pa.record_batch([pa.nulls(1, doc_type), *new], names)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm.storage import stored
-from tracklake.llm.token_ids import column_tokenizer
+from tracklake.llm.token_ids import task_tokenizer
 from tracklake.session import new_work_dir
 
 _MAGIC = b"DACIDS01"
@@ -163,7 +163,7 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, task = column_tokenizer(definition.value), TaskContext.get()
+        task = TaskContext.get()
         system, base = _opened(folder)
         system.create_dir(base)
         keys: list[int | None] = []
@@ -186,13 +186,14 @@ def write_token_files(
 
         schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("path", pa.string()),
                             ("first", pa.int64()), ("documents", pa.int64()), ("tokens", pa.int64())])
-        for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), model.texts(batch.column(1), end)):
-                keys.append(doc)
-                held.append(ids)
-                tokens += len(ids)
-                if tokens >= file_tokens:
-                    yield flushed()
+        with task_tokenizer(definition.value) as model:
+            for batch in batches:
+                for doc, ids in zip(batch.column(0).to_pylist(), model.texts(batch.column(1), end)):
+                    keys.append(doc)
+                    held.append(ids)
+                    tokens += len(ids)
+                    if tokens >= file_tokens:
+                        yield flushed()
         if keys:
             yield flushed()
 

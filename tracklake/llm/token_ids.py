@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
@@ -72,9 +73,10 @@ class WordTokenizer:
         if cleaned == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in cut] == ["Split", "ByteLevel"]:
             if cut[0]["invert"] and cut[0]["behavior"] == "Removed" and not cut[1]["use_regex"] and not cut[1]["add_prefix_space"]:
                 self._split = regex.compile(cut[0]["pattern"]["Regex"] + r"|\n").findall
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the known parts of words."""
         self._known, self._rows = {"\n": 0}, _Rows()
         self._first, self._size = np.zeros(1, np.int64), np.zeros(1, np.int64)
 
@@ -92,7 +94,7 @@ class WordTokenizer:
         """Ids of plain words that each end with a line feed, and the number of ids of each."""
         parts = self._split(lines.decode().lower())
         if len(self._known) > _KNOWN_PARTS:
-            self._forget()
+            self.forget()
         if new := set(parts).difference(self._known):
             self._learn(list(new))
         which = np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))
@@ -136,9 +138,11 @@ class ColumnTokenizer:
 
     def __init__(self, definition: str):
         self._words = WordTokenizer(definition)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the known words."""
+        self._words.forget()
         self._rows = _Rows()
         self._hash, self._first, self._size = (np.zeros(1 << _SLOT_BITS, kind) for kind in (np.uint64, np.int32, np.int32))
 
@@ -155,7 +159,7 @@ class ColumnTokenizer:
     def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts of a slice, and where each text's begin and end."""
         if self._rows.used > _KNOWN_IDS:
-            self._forget()
+            self.forget()
         words = split(part, CASED)
         slot = words.hashes >> np.uint64(64 - _SLOT_BITS)
         first, size = self._first[slot], self._size[slot]
@@ -181,6 +185,15 @@ class ColumnTokenizer:
 
 
 @lru_cache(maxsize=1)
-def column_tokenizer(definition: str) -> ColumnTokenizer:
-    """One tokenizer for each Python process and definition, which keeps its known words between tasks."""
+def _tokenizer(definition: str) -> ColumnTokenizer:
     return ColumnTokenizer(definition)
+
+
+@contextmanager
+def task_tokenizer(definition: str) -> Iterator[ColumnTokenizer]:
+    """The process's tokenizer for one task; what it learnt is freed with the task's end."""
+    tokenizer = _tokenizer(definition)
+    try:
+        yield tokenizer
+    finally:
+        tokenizer.forget()
