@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
 from tracklake.llm import set_join, words
 from tracklake.llm.components import connected
+from tracklake.llm.storage import likely_members
 
 PATTERNS = {
     "SPACED": r"[^\x20\x09-\x0D]+",
@@ -116,3 +119,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     for row in connected(spark.createDataFrame(links, "a long, b long")).collect():
         found[row["component"]].add(row["node"])
     assert found == {0: set(range(41)), 100: set(range(100, 140))}
+
+
+def test_no_member_is_lost_in_the_bitmap(spark):
+    rows = spark.range(20_000).select("id", F.lit("text").alias("_text"))
+    members = spark.range(0, 20_000, 400).withColumnRenamed("id", "member")
+    found = likely_members(rows, F.xxhash64("id"), members, F.xxhash64("member"), bits=16)
+    ids = {r["id"] for r in found.collect()}
+    assert found.columns == rows.columns
+    assert ids >= set(range(0, 20_000, 400)) and len(ids) < 200

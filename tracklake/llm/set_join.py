@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tracklake.llm import words
 from tracklake.llm.components import connected
-from tracklake.llm.storage import bitmap, in_bitmap, places, stored, tally
+from tracklake.llm.storage import likely_members, places, stored, tally
 
 _GROWTH = 1.35
 _SPARE = 16
@@ -207,15 +207,8 @@ def _near_enough(percent: int):
 
 def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """``pairs`` (a, b, doc_a, doc_b, ...) with the texts of both documents."""
-    wanted = docs.sparkSession.sparkContext.broadcast(
-        bitmap(pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")), F.xxhash64("doc"))
-    )
-
-    @F.pandas_udf("boolean")
-    def needed(hashes: pd.Series) -> pd.Series:
-        return pd.Series(in_bitmap(wanted.value, hashes.to_numpy().view(np.uint64)))
-
-    texts = docs.where(needed(F.xxhash64("doc")))
+    wanted = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc"))
+    texts = likely_members(docs, F.xxhash64("doc"), wanted, F.xxhash64("doc"))
     return pairs.join(texts.select(F.col("doc").alias("doc_a"), F.col("text").alias("text_a")), "doc_a").join(
         texts.select(F.col("doc").alias("doc_b"), F.col("text").alias("text_b")), "doc_b"
     )

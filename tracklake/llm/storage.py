@@ -20,20 +20,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _bitmap_words(hashes: DataFrame, column: Column, bits: int) -> DataFrame:
+    """(word, bits): the words of a bitmap of 64-bit hashes that have a bit set."""
+    place = F.shiftrightunsigned(column, 64 - bits)
+    return (
+        hashes.select(place.alias("place"))
+        .groupBy(F.shiftright("place", 6).cast("int").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits"))
+    )
+
+
+def likely_members(rows: DataFrame, column: Column, members: DataFrame, member: Column, bits: int = 25) -> DataFrame:
+    """``rows`` whose 64-bit ``column`` is probably one of ``members``; none that is one gets lost.
+
+    The members are broadcast as a bitmap of at most ``2 ** bits`` bits, however many they are.
+    """
+    place = F.shiftrightunsigned(column, 64 - bits)
+    words = F.broadcast(_bitmap_words(members, member, bits).withColumnsRenamed({"word": "_word", "bits": "_bits"}))
+    found = rows.withColumn("_place", place).join(words, F.shiftright("_place", 6) == F.col("_word"))
+    return found.where("shiftrightunsigned(_bits, int(_place & 63)) & 1 = 1").select(rows.columns)
+
+
 def bitmap(hashes: DataFrame, column: Column, bits: int = 25) -> np.ndarray:
     """A set of 64-bit hashes as a bitmap of ``2 ** bits`` bits (32 MiBit by default).
 
     Its size does not depend on the number of rows, so it can always be
     broadcast. It may take a missing hash for a member, never the reverse.
     """
-    place = F.shiftrightunsigned(column, 64 - bits)
-    words = (
-        hashes.select(place.alias("place"))
-        .groupBy(F.shiftright("place", 6).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits"))
-    )
     found = np.zeros(1 << (bits - 6), np.uint64)
-    table = words.toArrow()
+    table = _bitmap_words(hashes, column, bits).toArrow()
     found[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return found
 
