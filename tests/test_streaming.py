@@ -1,12 +1,18 @@
 """Stream jobs: same answers as batch, and restarts add only new input."""
 
+import datetime
+import json
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tracklake import schemas
 from tracklake.operators import delivery, marts
 from tracklake.plans import streams
+from tracklake.sources import store
 from tracklake.streaming import deliver
 
 
@@ -101,3 +107,47 @@ def test_bounded_batches_deliver_the_same_rows(spark, tiny):
     outcomes = deliver.delivery_outcomes(spark, folders)
     batch = delivery.classify(messages).select("shard_id", "seq_no", "year", "month", "line", "error_type")
     assert outcomes.exceptAll(batch).count() == 0 and batch.exceptAll(outcomes).count() == 0
+
+
+def test_a_batch_cut_off_while_its_files_move_is_delivered_once(spark, tiny, tmp_path, monkeypatch):
+    messages = spark.read.parquet(os.path.join(tiny, "track_messages.parquet"))
+    messages.repartition(1).write.parquet(f"{tmp_path}/topic")
+    folders = deliver.LakeFolders(f"{tmp_path}/lake")
+    move, moved = store.Store.move, []
+
+    def breaking(self, source, target):
+        if "/batch-0/" in source:
+            moved.append(source)
+            if len(moved) == 30:
+                raise OSError("cut off")
+        move(self, source, target)
+
+    monkeypatch.setattr(store.Store, "move", breaking)
+    with pytest.raises(StreamingQueryException):
+        deliver.deliver(spark, f"{tmp_path}/topic", folders)
+    assert 0 < len(store.Store(spark, folders.root).data_files(f"{folders.staging}/batch-0"))
+    report = deliver.deliver(spark, f"{tmp_path}/topic", folders)
+    assert report.rows == messages.count()
+    held = deliver.delivered_and_diverted(spark, folders)
+    batch = delivery.classify(messages)
+    assert held.count() == report.rows
+    lines = held.where("error_type is null").select("year", "month", "line")
+    assert lines.exceptAll(batch.where("error_type is null").select("year", "month", "line")).count() == 0
+
+
+def test_small_later_runs_add_one_file_per_month(spark, tmp_path):
+    at = datetime.datetime(2025, 10, 1)
+
+    def arrive(start, n):
+        rows = [(i, "a", "k", bytearray(json.dumps({"album_release_date": f"2025-{1 + i % 3:02}-01"}).encode()), at, at) for i in range(start, start + n)]
+        spark.createDataFrame(rows, schemas.MESSAGE).write.mode("append").parquet(f"{tmp_path}/topic")
+
+    folders = deliver.LakeFolders(f"{tmp_path}/lake")
+    files = lambda: len(store.Store(spark, folders.root).data_files(folders.raw))
+    arrive(0, 4000)
+    deliver.deliver(spark, f"{tmp_path}/topic", folders, rows_per_file=500)
+    before = files()
+    assert before > 3
+    arrive(4000, 40)
+    deliver.deliver(spark, f"{tmp_path}/topic", folders, rows_per_file=500)
+    assert files() == before + 3
