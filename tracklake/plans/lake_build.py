@@ -73,11 +73,11 @@ def build_lake(spark: SparkSession, csv_path: str, root: str, database: str = ca
     report = publishing.publish(staged, lake.topic, lake.quarantine)
     deliver.deliver_stream(spark, topic_as_messages(spark, lake.topic), lake.delivery)
 
-    # The raw folder is a streaming sink's output: readers go through its
-    # commit log, which Spark uses instead of declared catalog columns, so the
-    # typed raw table is exposed as a view over the log-aware reader.
-    raw = spark.read.schema(schemas.RAW).json(lake.delivery.raw)
-    raw_table = catalog.register_view(raw, f"{database}_raw_tracks")
+    raw_columns = catalog.columns_of(spark.createDataFrame([], schemas.RAW).schema)
+    raw_table = catalog.register_table(
+        spark, "raw_tracks", lake.delivery.raw, "json", raw_columns, mart_io.MONTHLY_PARTITIONS, database
+    )
+    raw = spark.table(raw_table)
     mart_io.write_daily(marts.longest_per_day(raw), lake.daily, fresh=True)
     mart_io.write_monthly(marts.duration_per_month(raw), lake.monthly, fresh=True)
     daily_table = catalog.register_table(

@@ -47,9 +47,14 @@ def write_daily(daily: DataFrame, path: str, fresh: bool = False) -> None:
     write_partitioned(daily.select(*marts.DAILY_COLUMNS), path, DAILY_PARTITIONS, fresh)
 
 
+def with_empty_labels(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """``df`` with ``''`` for partition values that read as null, as partition folders cannot hold ``''``."""
+    return df.withColumns({name: F.coalesce(name, F.lit("")) for name in partition_cols})
+
+
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(schemas.DAILY).parquet(path)
-    return df.withColumn("day", F.coalesce("day", F.lit(""))).select(*marts.DAILY_COLUMNS)
+    return with_empty_labels(df, DAILY_PARTITIONS).select(*marts.DAILY_COLUMNS)
 
 
 def write_monthly(monthly: DataFrame, path: str, fresh: bool = False) -> None:
@@ -57,17 +62,31 @@ def write_monthly(monthly: DataFrame, path: str, fresh: bool = False) -> None:
 
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.MONTHLY).parquet(path).select(*marts.MONTHLY_COLUMNS)
+    df = spark.read.schema(schemas.MONTHLY).parquet(path)
+    return with_empty_labels(df, MONTHLY_PARTITIONS).select(*marts.MONTHLY_COLUMNS)
+
+
+def write_raw(rows: DataFrame, path: str) -> None:
+    """Write raw rows to a new folder as Snappy Parquet by (year, month).
+
+    Adaptive execution splits large months and joins small ones, by their bytes.
+    """
+    rows.hint("rebalance", "year", "month").write.option("compression", "snappy").partitionBy("year", "month").parquet(path)
+
+
+def read_raw_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a registered raw table."""
+    return with_empty_labels(spark.table(table), MONTHLY_PARTITIONS)
 
 
-def daily_from_table(spark: SparkSession, table: str, path: str) -> None:
+def daily_from_table(spark: SparkSession, table: str, path: str, fresh: bool = False) -> None:
     """Write the daily top tracks of a registered raw table to ``path``."""
-    write_daily(marts.longest_per_day(spark.table(table)), path)
+    write_daily(marts.longest_per_day(read_raw_table(spark, table)), path, fresh)
 
 
-def monthly_from_table(spark: SparkSession, table: str, path: str) -> None:
+def monthly_from_table(spark: SparkSession, table: str, path: str, fresh: bool = False) -> None:
     """Write the monthly durations of a registered raw table to ``path``."""
-    write_monthly(marts.duration_per_month(spark.table(table)), path)
+    write_monthly(marts.duration_per_month(read_raw_table(spark, table)), path, fresh)
 
 
 def sorted_months(monthly: DataFrame) -> DataFrame:
