@@ -1,11 +1,10 @@
 """Inspection of message bodies.
 
-A body is bytes that should hold one UTF-8 JSON object. Spark's JSON readers
-differ from the producer's JSON rules in ways that change results (Spark's
-variant parser rejects ``NaN`` tokens and accepts text after the value, and a
-fixed ``from_json`` schema cannot tell a JSON string from a number it would
-coerce), so one vectorized (Arrow-batched) pandas UDF decodes each body once
-and reports, per row:
+A body is bytes that should hold one UTF-8 JSON object. Nearly all bodies are flat
+objects in plain JSON, and Spark's own functions decode those. Spark's JSON readers
+differ from the producer's JSON rules elsewhere (they accept text after the value,
+for example), so all other bodies go to a vectorized (Arrow-batched) pandas UDF.
+Either way each body is decoded once, and reported with:
 
 * ``error_type``: ``bad_utf8``, ``bad_json`` or ``not_object`` (null when the
   body is a JSON object);
@@ -44,6 +43,17 @@ INSPECTION_TYPE = StructType(
     ]
 )
 
+# A flat JSON object whose payload fields have their usual types, without surrogate
+# escapes. Possessive quantifiers keep the match linear.
+_SPACE = r"[ \t\r\n]*+"
+_TEXT = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{4}))*+"'
+_NUMBER = r"(?:-(?!0))?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})?"
+_LIST = rf"\[{_SPACE}(?:{_TEXT}{_SPACE}(?:,{_SPACE}{_TEXT}{_SPACE})*+)?\]"
+_USUAL = {**dict.fromkeys(TEXT_FIELDS, _TEXT), "duration_min": f"(?:{_NUMBER}|NaN)", "genres": _LIST}
+_OTHER = rf'"(?!(?:{"|".join(_USUAL)})")[^"\\\x00-\x1f]*+"{_SPACE}:{_SPACE}(?:{_TEXT}|{_NUMBER}|{_LIST}|NaN|true|false|null)'
+_PAIR = "(?:" + "|".join([*(rf'"{name}"{_SPACE}:{_SPACE}{value}' for name, value in _USUAL.items()), _OTHER]) + ")" + _SPACE
+_PLAIN_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_PAIR}(?:,{_SPACE}{_PAIR})*+)?\}}{_SPACE}\z"
+
 _COLUMNS = [
     "error_type", "date_kind", *TEXT_FIELDS, "duration_min", "duration_nan", "duration_text", "genres"
 ]
@@ -105,8 +115,10 @@ def _inspect_one(body) -> tuple:
     return (None, date_kind, *texts, None if is_nan else number, is_nan, duration_text, genres)
 
 
-def _inspect_batch(bodies: pd.Series) -> pd.DataFrame:
-    rows = [_inspect_one(b) for b in bodies]
+def _inspect_batch(is_plain: pd.Series, bodies: pd.Series) -> pd.DataFrame:
+    """Descriptions of the bodies that are not plain; empty rows for the others."""
+    nothing = (None,) * len(_COLUMNS)
+    rows = [nothing if plain else _inspect_one(body) for plain, body in zip(is_plain, bodies)]
     return pd.DataFrame.from_records(rows, columns=_COLUMNS)
 
 
@@ -114,24 +126,36 @@ def _inspect_batch(bodies: pd.Series) -> pd.DataFrame:
 # row instead of copying the call into every filter and projection that uses it.
 _inspect_bodies = pandas_udf(_inspect_batch, INSPECTION_TYPE).asNondeterministic()
 
+_VALUES = ", ".join(f"{name} string" for name in TEXT_FIELDS) + ", duration_min double, genres array<string>"
+
+
+def _plain_fields(values: Column) -> dict[str, Column]:
+    """The description of a plain body from its payload fields."""
+    nothing = F.lit(None).cast("string")
+    kind = F.when(values["album_release_date"].isNull(), "absent").otherwise("string")
+    fields = {name: values[name] for name in [*TEXT_FIELDS, "duration_min", "genres"]}
+    return {"error_type": nothing, "date_kind": kind, "duration_text": nothing, **fields}
+
 
 def with_inspected_body(df: DataFrame, body: str, out: str) -> DataFrame:
     """``df`` plus column ``out``: the struct describing binary column ``body``.
 
-    The UDF result is materialized as its own column first; since it is
-    declared non-deterministic, Spark neither copies the call into later
-    filters nor re-evaluates it per field, so each body is decoded once.
+    The UDF result is materialized as its own column; since it is declared
+    non-deterministic, Spark neither copies the call into later filters nor
+    re-evaluates it per field. The values of plain bodies are a column below it,
+    so they are parsed once too.
     """
-    raw_col = f"{out}__raw"
-    staged = df.withColumn(raw_col, _inspect_bodies(F.col(body)))
+    plain, values_col, raw_col = f"{out}__plain", f"{out}__values", f"{out}__raw"
+    content = F.try_validate_utf8(F.col(body).cast("string"))
+    staged = df.withColumn(plain, F.coalesce(content.rlike(_PLAIN_OBJECT), F.lit(False)))
+    staged = staged.withColumn(values_col, F.from_json(F.when(F.col(plain), F.col(body).cast("string")), _VALUES))
+    staged = staged.withColumn(raw_col, _inspect_bodies(F.col(plain), F.when(~F.col(plain), F.col(body))))
     raw = F.col(raw_col)
-    duration = F.when(raw["duration_nan"], F.lit(float("nan"))).otherwise(raw["duration_min"])
-    fields = [
-        duration.alias(name) if name == "duration_min" else raw[name].alias(name)
-        for name in _COLUMNS
-        if name != "duration_nan"
-    ]
-    return staged.withColumn(out, F.struct(*fields)).drop(raw_col)
+    easy = _plain_fields(F.col(values_col))
+    hard = {name: raw[name] for name in _COLUMNS if name != "duration_nan"}
+    hard["duration_min"] = F.when(raw["duration_nan"], F.lit(float("nan"))).otherwise(raw["duration_min"])
+    fields = [F.when(F.col(plain), easy[name]).otherwise(hard[name]).alias(name) for name in hard]
+    return staged.withColumn(out, F.struct(*fields)).drop(raw_col, values_col, plain)
 
 
 def single_line(text) -> Column:
