@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tracklake.operators import marts
-from tracklake.plans import catalog
+from tracklake.plans import catalog, upkeep
 from tracklake.plans import marts as mart_io
 from tracklake.session import checkpoint_root
 
@@ -89,3 +89,10 @@ def test_refresh_reports_changed_types_and_missing_columns(spark):
     table = catalog.register_table(spark, "types", path, "parquet", [("n", "int"), ("gone", "string")], ["p"], "folder_tests")
     found = {tuple(row) for row in catalog.refresh_table(spark, table).collect()}
     assert found == {("type_change", "n", "string"), ("missing_column", "gone", None)}
+
+
+def test_listed_partitions_are_visible(spark, tiny):
+    upkeep.register_lake_tables(spark, tiny)
+    listed = upkeep.discover_lake_partitions(spark, tiny).groupBy("table_name").count().collect()
+    for row in listed:
+        assert len(catalog.registered_partitions(spark, f"{upkeep.LISTING_DATABASE}.{row['table_name']}")) == row["count"]

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from tracklake.operators import payload
 from tracklake.plans import publishing
 
 DECIMAL = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
@@ -44,3 +45,15 @@ def test_messages_match_python_producer(spark, which, request):
     assert counts.rows_read == len(source)
     assert counts.rows_published == len(expected)
     assert counts.rows_read == counts.rows_published + counts.rows_quarantined
+
+
+def test_infinite_durations_are_published_as_numbers(spark):
+    # The title holds what looks like the field itself.
+    title = '"duration_min":"Infinity"'
+    rows = [(1, "1e999", title), (2, "-1e999", "b"), (3, "1.5", "c")]
+    payload_rows = spark.createDataFrame(rows, "row_no long, track_duration_min string, track_name string").selectExpr(
+        "*", "'t' AS track_id", "'a' AS artist_name", "'b' AS album_name", "'c' AS album_id", "'' AS artist_genres", "'2025' AS album_release_date"
+    )
+    messages = {m.row_no: json.loads(m.value) for m in payload.to_messages(payload.to_payload(payload_rows)).collect()}
+    assert [messages[i]["duration_min"] for i in (1, 2, 3)] == [math.inf, -math.inf, 1.5]
+    assert messages[1]["track_name"] == title

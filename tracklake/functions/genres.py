@@ -22,7 +22,8 @@ def clean_genres(genres) -> Column:
     """Genres trimmed of surrounding white space, without empty or null entries.
 
     The producer's split leaves a leading space on every genre after the
-    first; trimming joins the two spellings again. Case is kept.
+    first; trimming joins the two spellings again. Any Unicode white space counts,
+    as for artists. Case is kept.
     """
-    trimmed = F.transform(_col(genres), lambda g: F.regexp_replace(g, r"^\s+|\s+$", ""))
+    trimmed = F.transform(_col(genres), lambda g: F.regexp_replace(g, r"(?U)^\s+|\s+$", ""))
     return F.filter(trimmed, lambda g: g.isNotNull() & (F.length(g) > 0))

@@ -102,11 +102,12 @@ def producer_retries(messages: DataFrame) -> DataFrame:
     Exact redeliveries repeat a (shard, sequence) pair and add no copy. The
     first copy is the earliest arrival, then the smallest shard and sequence.
     """
-    # One shuffle on (data, sent_ts) serves both groupings below.
+    # One shuffle on the body's digest and send time serves both groupings below.
     copies = (
         messages.where(F.col("sent_ts").isNotNull())
-        .repartition("data", "sent_ts")
-        .groupBy("data", "sent_ts", "shard_id", "seq_no")
+        .withColumn("body", F.sha2("data", 256))
+        .repartition("body", "sent_ts")
+        .groupBy("body", "sent_ts", "shard_id", "seq_no")
         .agg(F.min("arrival_ts").alias("arrival_ts"), F.min("partition_key").alias("partition_key"),
              F.max("arrival_ts").alias("_last"))
     )
@@ -114,7 +115,7 @@ def producer_retries(messages: DataFrame) -> DataFrame:
         F.struct("shard_id", "seq_no", "partition_key"),
         F.struct("arrival_ts", "shard_id", "seq_no"),
     )
-    grouped = copies.groupBy("data", "sent_ts").agg(
+    grouped = copies.groupBy("body", "sent_ts").agg(
         F.count(F.lit(1)).alias("n_copies"),
         first.alias("_first"),
         F.max("_last").alias("last_arrival_ts"),

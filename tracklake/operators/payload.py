@@ -50,11 +50,15 @@ def to_payload(source: DataFrame) -> DataFrame:
 def to_messages(payload: DataFrame) -> DataFrame:
     """Keyed messages: ``key`` is the routing key, ``value`` the JSON payload.
 
-    Null fields are written as JSON null rather than omitted.
+    Null fields are written as JSON null rather than omitted, and an infinite
+    duration as the number token that JSON decoders of the stream accept.
     """
     body = F.to_json(
         F.struct(*[F.col(c) for c in PAYLOAD_FIELDS]), {"ignoreNullFields": "false"}
     )
+    # Inside a text, these quotes would be escaped.
+    for infinity in ("Infinity", "-Infinity"):
+        body = F.replace(body, F.lit(f'"duration_min":"{infinity}"'), F.lit(f'"duration_min":{infinity}'))
     return payload.select(
         "row_no",
         dates.routing_key("album_release_date").alias("key"),

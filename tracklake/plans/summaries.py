@@ -14,7 +14,8 @@ from tracklake import schemas
 from tracklake.operators import marts, sketches
 from tracklake.plans import catalog
 from tracklake.plans import marts as mart_io
-from tracklake.session import new_work_dir, read_table
+from tracklake.session import new_work_dir, read_table, table_path
+from tracklake.sources.store import Store
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +42,24 @@ def monthly_duration_totals(spark: SparkSession, folder: str) -> DataFrame:
     return mart_io.sorted_months(mart_io.read_monthly(spark, path))
 
 
+def _summary_table(spark: SparkSession, folder: str, summary: str) -> str:
+    """The registered summary of the raw rows in ``folder``; built first if these rows have none yet."""
+    source = table_path(folder, "raw_tracks")
+    name = f"{summary}_{Store(spark, source).fingerprint(source)}"
+    table = f"{catalog.DEFAULT_DATABASE}.{name}"
+    if spark.catalog.databaseExists(catalog.DEFAULT_DATABASE) and spark.catalog.tableExists(table):
+        return table
+    path = f"{new_work_dir(spark, 'summaries')}/{name}"
+    if summary == "monthly_duration":
+        mart_io.write_monthly(marts.duration_per_month(_raw(spark, folder)), path, fresh=True)
+        schema, keys = schemas.MONTHLY, mart_io.MONTHLY_PARTITIONS
+    else:
+        mart_io.write_daily(marts.longest_per_day(_raw(spark, folder)), path, fresh=True)
+        schema, keys = schemas.DAILY, mart_io.DAILY_PARTITIONS
+    columns = catalog.columns_of(spark.createDataFrame([], schema).schema)
+    return catalog.register_table(spark, name, path, "parquet", columns, keys)
+
+
 def monthly_for_year_query(spark: SparkSession, folder: str, year: str = "2025") -> DataFrame:
     """The saved question: monthly totals of one release year, stored as CSV.
 
@@ -48,16 +67,7 @@ def monthly_for_year_query(spark: SparkSession, folder: str, year: str = "2025")
     columns; the filter on ``year`` prunes partitions at planning time.
     """
     root = new_work_dir(spark, "monthly-query")
-    table_path = f"{root}/processed/monthly_duration"
-    mart_io.write_monthly(marts.duration_per_month(_raw(spark, folder)), table_path, fresh=True)
-    table = catalog.register_table(
-        spark,
-        "monthly_duration",
-        table_path,
-        "parquet",
-        catalog.columns_of(spark.read.schema(schemas.MONTHLY).parquet(table_path).schema),
-        mart_io.MONTHLY_PARTITIONS,
-    )
+    table = _summary_table(spark, folder, "monthly_duration")
     result_path = f"{root}/queries/monthly_for_year"
     catalog.run_sql(
         spark,
@@ -76,17 +86,7 @@ def daily_for_month_query(
     spark: SparkSession, folder: str, year: str = "2025", month: str = "10"
 ) -> DataFrame:
     """One release month of the registered daily table, read with a partition filter."""
-    root = new_work_dir(spark, "daily-query")
-    table_path = f"{root}/processed/daily_longest_tracks"
-    mart_io.write_daily(marts.longest_per_day(_raw(spark, folder)), table_path, fresh=True)
-    table = catalog.register_table(
-        spark,
-        "daily_longest_tracks",
-        table_path,
-        "parquet",
-        catalog.columns_of(spark.read.schema(schemas.DAILY).parquet(table_path).schema),
-        mart_io.DAILY_PARTITIONS,
-    )
+    table = _summary_table(spark, folder, "daily_longest_tracks")
     rows = catalog.run_sql(
         spark,
         f"SELECT * FROM {table} WHERE year = :year AND month = :month",

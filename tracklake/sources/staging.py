@@ -43,14 +43,16 @@ def stage_csv(
     dst: str,
     limit: int | None = None,
     order_by: str = "row_no",
+    multiline: bool = True,
 ) -> int:
     """Convert CSV files to NDJSON; returns the number of rows converted.
 
     With a ``limit`` only the first rows by ``order_by`` are kept (a
     distributed limit alone promises no order). ``order_by`` is compared as a
-    number when it holds one.
+    number when it holds one. Turn ``multiline`` off for files without line breaks
+    inside fields, so that large files are read by many tasks.
     """
-    rows = read_csv(spark, src)
+    rows = read_csv(spark, src, multiline)
     if limit is not None:
         key = F.col(order_by)
         rows = rows.orderBy(key.try_cast("decimal(38,0)").asc_nulls_last(), key).limit(limit)

@@ -6,6 +6,8 @@ step that hands a finished file over, however often a job is cut off and restart
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +40,14 @@ class Store:
                 names.append(path.toString()[len(root) :])
         return sorted(names)
 
+    def fingerprint(self, path: str) -> str:
+        """A name for the present state of a file or folder: its files with their sizes and times."""
+        found, state = self._fs.listFiles(self._path(path), True), []
+        while found.hasNext():
+            file = found.next()
+            state.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(state)).encode()).hexdigest()[:16]
+
     def move_data_files(self, source: str, target: str) -> int:
         """Move every data file of ``source`` to the same place inside ``target``; returns how many."""
         made: set[str] = set()
