@@ -1,9 +1,10 @@
 """License notices found by an exact set-similarity join of text blocks with notice templates.
 
 A block is the text up to a line end that also ends a sentence, so notices
-wrapped over several lines stay whole. A block matches a template when it
-holds at least the threshold's share of the template's distinct words. Words
-are ordered by their frequency in the whole corpus, rarest first: a matching
+wrapped over several lines stay whole. A block matches a template when some stretch
+of it, half as long again as the template, holds at least the threshold's share of the
+template's distinct words, those that name the license, and none that name another.
+Words are ordered by their frequency in the whole corpus, rarest first: a matching
 block must hold one of a template's first words (prefix filter), enough words
 in all (length filter), and enough after its first common word (positional
 filter). Only blocks that pass are compared in full.
@@ -28,20 +29,23 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Sentences of public license notices, with the license each belongs to.
+#: Sentences of public license notices: the license, the sentence, words it can't do without, words of other licenses.
 TEMPLATES = (
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "you may not use this file except in compliance with the License"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("public-domain", "This is free and unencumbered software released into the public domain"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "", ""),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "", ""),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache", ""),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu", "lesser affero"),
+    ("lgpl", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", "gnu lesser", ""),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License", "gnu affero", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla", ""),
+    ("mpl", "Licensed under the Mozilla Public License, Version 2.0", "mozilla", ""),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc nc", "sa nd"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc sa", "nc"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "noncommercial", "sharealike noderivatives"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "sharealike", "noncommercial"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "attribution", "noncommercial sharealike noderivatives"),
+    ("public-domain", "This is free and unencumbered software released into the public domain", "", ""),
 )
 
 
@@ -72,11 +76,39 @@ def template_word_counts(docs: DataFrame, text: str, vocabulary: np.ndarray) ->
 
 @dataclass(frozen=True)
 class Template:
-    """Distinct words of a notice, rarest in the corpus first, and how many a block must hold."""
+    """Distinct words of a notice, rarest in the corpus first, and how many a stretch of ``reach`` words must hold.
+
+    It must also hold all of ``naming`` and none of ``other``.
+    """
 
     label: str
     words: np.ndarray
     needed: int
+    reach: int
+    naming: np.ndarray
+    other: np.ndarray
+
+    def best_share(self, block: np.ndarray) -> float:
+        """The greatest share of the words in any stretch of a block that matches; 0 if none does."""
+        starts = max(1, len(block) - self.reach + 1)
+
+        def held(word: int) -> np.ndarray:
+            """Which stretches hold a word."""
+            at = np.flatnonzero(block == word)
+            edge = np.zeros(starts + 1, np.int64)
+            np.add.at(edge, np.clip(at - self.reach + 1, 0, starts), 1)
+            np.add.at(edge, np.minimum(at + 1, starts), -1)
+            return np.cumsum(edge[:-1]) > 0
+
+        count = np.zeros(starts, np.int64)
+        for word in self.words:
+            count += held(word)
+        for word in self.naming:
+            count[~held(word)] = 0
+        for word in self.other:
+            count[held(word)] = 0
+        best = int(count.max())
+        return best / len(self.words) if best >= self.needed else 0.0
 
 
 @dataclass(frozen=True)
@@ -90,13 +122,14 @@ class TemplateIndex:
 
 def index_templates(templates, threshold: float, vocabulary: np.ndarray, counts: np.ndarray) -> TemplateIndex:
     built, entries = [], {}
-    for label, text in templates:
-        held = np.unique(word_hashes(text))
+    for label, text, naming, other in templates:
+        spoken = word_hashes(text)
+        held = np.unique(spoken)
         held = held[np.lexsort((held, counts[np.searchsorted(vocabulary, held)]))]
         needed = max(1, int(np.ceil(threshold * len(held) - 1e-9)))
         for place, word in enumerate(held[: len(held) - needed + 1]):
             entries.setdefault(int(word), []).append((len(built), place))
-        built.append(Template(label, held, needed))
+        built.append(Template(label, held, needed, len(spoken) * 3 // 2, word_hashes(naming), word_hashes(other)))
     return TemplateIndex(built, np.array(sorted(entries), np.uint64), entries)
 
 
@@ -116,8 +149,7 @@ def match_block(block: np.ndarray, index: TemplateIndex) -> dict[str, float]:
             if len(template.words) - place < template.needed:
                 continue
             common = int(np.isin(template.words[place:], held, assume_unique=True).sum())
-            if common >= template.needed:
-                share = common / len(template.words)
+            if common >= template.needed and (share := template.best_share(block)):
                 matches[template.label] = max(share, matches.get(template.label, 0.0))
     return matches
 
@@ -135,7 +167,7 @@ def scan_licenses(
     docs: DataFrame,
     text: str = "text",
     phrases: dict[str, str] | None = None,
-    templates: tuple[tuple[str, str], ...] = TEMPLATES,
+    templates: tuple[tuple[str, str, str, str], ...] = TEMPLATES,
     threshold: float = 0.8,
 ) -> DataFrame:
     """Licenses named in every text, by phrase and by notice template.
@@ -150,7 +182,7 @@ def scan_licenses(
     """
     phrases = PHRASES if phrases is None else phrases
     known = [(word_hashes(p), label) for p, label in phrases.items()]
-    vocabulary = np.unique(np.concatenate([word_hashes(t) for _, t in templates] or [np.zeros(0, np.uint64)]))
+    vocabulary = np.unique(np.concatenate([word_hashes(t) for _, t, _, _ in templates] or [np.zeros(0, np.uint64)]))
     counts = template_word_counts(docs, text, vocabulary) if len(vocabulary) else np.zeros(0, np.int64)
     index = index_templates(templates, threshold, vocabulary, counts)
     added = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]

@@ -59,12 +59,15 @@ class LineField:
         return labels
 
 
-def fit_field(texts: list[tuple[np.ndarray, np.ndarray]], steps: int = 200, penalty: float = 1e-3) -> LineField:
+def fit_field(
+    texts: list[tuple[np.ndarray, np.ndarray]], steps: int = 200, penalty: float = 1e-5, start: np.ndarray | None = None
+) -> LineField:
     """Maximum likelihood for labelled line sequences (measures, boilerplate) by gradient ascent.
 
-    Forward and backward sums give the expected labels and label changes.
+    Forward and backward sums give the expected labels and label changes. ``start``
+    is a first guess of the emission weights.
     """
-    emission, change = np.zeros(len(MEASURES)), np.zeros((2, 2))
+    emission, change = np.zeros(len(MEASURES)) if start is None else start.copy(), np.zeros((2, 2))
     texts = [(x, y.astype(int)) for x, y in texts if len(x)]
     if not texts:
         return LineField(emission - 1, change)
@@ -97,14 +100,49 @@ def fit_field(texts: list[tuple[np.ndarray, np.ndarray]], steps: int = 200, pena
     return LineField(emission, change)
 
 
+def fit_lines(texts: list[tuple[np.ndarray, bool]], penalty: float = 1e-5) -> np.ndarray:
+    """Weights that tell single lines of bad texts from those of good ones (logistic, by Newton's method).
+
+    Every text counts alike, however many lines it has, and so do both kinds.
+    """
+    kinds = np.array([bad for _, bad in texts], bool)
+    shares = np.where(kinds, 1 / max(1, kinds.sum()), 1 / max(1, (~kinds).sum())) / 2
+    table = np.concatenate([x for x, _ in texts])
+    goal = np.repeat(kinds, [len(x) for x, _ in texts])
+    weight = np.repeat(shares / [len(x) for x, _ in texts], [len(x) for x, _ in texts])
+    found = np.zeros(table.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(table @ found, -30, 30)))
+        bend = (table * (weight * p * (1 - p))[:, None]).T @ table + penalty * np.eye(len(found))
+        step = np.linalg.solve(bend, table.T @ (weight * (goal - p)) - penalty * found)
+        found += step / max(1, np.linalg.norm(step) / 5)
+    return found
+
+
+def label_lines(texts: list[tuple[np.ndarray, bool]], rounds: int = 1) -> LineField:
+    """Learn to label lines from texts (measures of their lines, whether the text is bad).
+
+    A text's label says little about any one of its lines. So single lines are judged
+    first: boilerplate is what bad texts have and good ones lack. The chain is then
+    fitted to texts whose lines have labels of their own, which each further round revises.
+    """
+    texts = [(x, bad) for x, bad in texts if len(x)]
+    if len({bool(bad) for _, bad in texts}) < 2:
+        return fit_field([(x, np.full(len(x), bad)) for x, bad in texts])
+    emission = fit_lines(texts)
+    labels = [x @ emission > 0 for x, _ in texts]
+    for _ in range(rounds):
+        field = fit_field([(x, y) for (x, _), y in zip(texts, labels)], start=emission)
+        labels = [field.boilerplate(Lines(x, np.ones(len(x), int), np.array([0, len(x)]))) for x, _ in texts]
+    return field
+
+
 def learn_field(
     docs: DataFrame, labels: DataFrame, usable: Column | None = None, bound: int = 1_500, most_lines: int = 32
 ) -> LineField:
-    """Learn line labels from document labels on at most ``bound`` documents.
+    """Learn line labels from document labels on at most ``bound`` documents (see ``label_lines``).
 
-    Lines of good documents count as content, those of bad ones as boilerplate. The
-    sound lines of bad documents are outweighed by their like in good ones. Longer
-    documents give their lines as several sequences of ``most_lines``.
+    Longer documents give their lines as several sequences of ``most_lines``.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +158,7 @@ def learn_field(
     for label, flat in zip(sample["label"].to_pylist(), sample["lines"]):
         table = flat.values.to_numpy().reshape(-1, len(MEASURES))
         texts += [(table[i : i + most_lines], label < 0.5) for i in range(0, len(table), most_lines)]
-    return fit_field([(x, np.full(len(x), bad)) for x, bad in texts])
+    return label_lines(texts)
 
 
 def word_statistics(part: words.Slice) -> np.ndarray:
