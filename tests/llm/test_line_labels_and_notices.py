@@ -1,11 +1,12 @@
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tracklake.llm import license_scan, quality_rules, words
+from tracklake.llm import license_scan, main_text, quality_rules, toxicity, words
 from tracklake.llm.lines import measure
 
 PROSE = "The river runs slowly past the old stone mill and over the fields."
@@ -65,3 +66,19 @@ def test_join_equals_comparing_every_stretch(spark):
     scanned = license_scan.scan_licenses(docs, phrases={}, templates=templates, threshold=0.75).orderBy("doc_id").collect()
     assert [(r["labels"], r["score"]) for r in scanned] == expected
     assert len({labels for labels, _ in expected}) > 4
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<script ", "<!x ", '<p "', "<!-- ", "</x ", "<div><section></main>"])
+def test_broken_pages_take_time_in_proportion(broken):
+    html = "<article><p>" + "The story goes on. " * 20 + "</p></article>" + broken * (1_000_000 // len(broken))
+    start = time.monotonic()
+    lines = main_text.lines_of(html, 3)
+    assert any(text.startswith("The story goes on.") for text, *_ in lines)
+    assert time.monotonic() - start < 20
+
+
+def test_long_spaced_runs_take_time_in_proportion():
+    channel = toxicity.channel_from(np.ones((27, 27)))
+    start = time.monotonic()
+    assert len(channel.restore("a b 1 d " * 125_000)) > 1_000_000
+    assert time.monotonic() - start < 40

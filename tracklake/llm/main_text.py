@@ -38,8 +38,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = frozenset("script style noscript template textarea iframe title".split())
 #: Unclosed ones end where the next block begins.
 _SELF_ENDING = frozenset("p li dt dd td th tr option".split())
+#: An unclosed tag ends where the next one begins.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]{0,2000}>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/<>]*)([^<>]*)>?""",
     re.DOTALL,
 )
 _NAMES = re.compile(r"""(?:\A|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -111,6 +112,7 @@ def lines_of(html: str, window: int) -> list[tuple[str, int, bool, int]]:
     """Lines of a page as (text, characters in links, inside an article, number of the container); gaps are ``window`` empty lines."""
     lines: list[tuple[str, int, bool, int]] = []
     wrappers, around, containers = _wrappers(html), [("", 0)], 0
+    unclosed = dict.fromkeys(_CONTAINERS, 0)
     pieces: list[str] = []
     linked, link, inside, skipped, depth, at = 0, 0, 0, "", 0, 0
 
@@ -164,9 +166,12 @@ def lines_of(html: str, window: int) -> list[tuple[str, int, bool, int]]:
             if tag in _CONTAINERS and not closing:
                 containers += 1
                 around.append((tag, containers))
-            elif tag in _CONTAINERS and any(tag == name for name, _ in around):
-                while around.pop()[0] != tag:
-                    pass
+                unclosed[tag] += 1
+            elif tag in _CONTAINERS and unclosed[tag]:
+                name = ""
+                while name != tag:
+                    name, _ = around.pop()
+                    unclosed[name] -= 1
             if tag in ("article", "main"):
                 inside = max(0, inside - 1) if closing else inside + 1
                 lines += [("", 0, False, -1)] * window

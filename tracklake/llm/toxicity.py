@@ -83,28 +83,35 @@ class Channel:
                 runs[-1][1] += 1
             else:
                 runs.append([character, 1])
-        paths = {"": 0.0}
+        # A path is its cost, length, last letter, and the steps (earlier steps, letters) that lead to it.
+        paths: list[tuple[float, int, str, tuple]] = [(0.0, 0, "", ())]
         for character, n in runs:
             letters = character if character in _LETTERS else LOOKALIKES.get(character, "")
             repeats = (1, 2) if n > 2 else (n,)
-            ways: dict[str, tuple[float, str]] = {}
-            for path, cost in paths.items():
+            ways: dict[str, tuple[float, int, str, tuple]] = {}
+            for cost, length, ending, steps in paths:
                 for letter in letters or [""]:
                     for times in repeats:
-                        longer, sum_ = path, cost
+                        sum_, last = cost, ending
                         for _ in range(times if letter else 0):
-                            last = _LETTERS.find(longer[-1:]) + 1 if longer else 0
-                            sum_ += self.follows[last, _LETTERS.find(letter) + 1]
-                            longer += letter
-                        state = longer[-1:]
+                            sum_ += self.follows[_LETTERS.find(last) + 1 if last else 0, _LETTERS.find(letter) + 1]
+                            last = letter
+                        longer = length + (times if letter else 0)
                         # Single and double readings stay apart until the next letter decides.
-                        state += str(times)
-                        mean = sum_ / max(1, len(longer))
-                        if state not in ways or mean > ways[state][0] / max(1, len(ways[state][1])):
-                            ways[state] = (sum_, longer)
-            paths = {path: cost for cost, path in ways.values()}
-        ended = {p: c + self.follows[_LETTERS.find(p[-1:]) + 1 if p else 0, 0] for p, c in paths.items()}
-        return max(ended, key=lambda p: ended[p] / (len(p) + 1))
+                        state = f"{last}{times}"
+                        if state not in ways or sum_ / max(1, longer) > ways[state][0] / max(1, ways[state][1]):
+                            ways[state] = (sum_, longer, last, (steps, letter * times))
+            paths = list(ways.values())
+
+        def ended(path: tuple[float, int, str, tuple]) -> float:
+            cost, length, last, _ = path
+            return (cost + self.follows[_LETTERS.find(last) + 1 if last else 0, 0]) / (length + 1)
+
+        steps, found = max(paths, key=ended)[3], []
+        while steps:
+            steps, letters = steps
+            found.append(letters)
+        return "".join(reversed(found))
 
     def readings(self, word: str) -> str:
         """A disguised word followed by its plain spellings, without and with what stands around it."""
