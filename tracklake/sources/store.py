@@ -30,22 +30,26 @@ class Store:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def _files(self, path: str) -> list:
+        """The status of every file at or under ``path``, folder by folder."""
+        found, left = [], [self._path(path)]
+        while left:
+            for status in self._fs.listStatus(left.pop()):
+                if status.isDirectory():
+                    left.append(status.getPath())
+                else:
+                    found.append(status)
+        return found
+
     def data_files(self, folder: str) -> list[str]:
         """Paths inside ``folder``, at any depth, of files whose names start with neither ``_`` nor a dot."""
         root = self._fs.makeQualified(self._path(folder)).toString().rstrip("/") + "/"
-        found, names = self._fs.listFiles(self._path(folder), True), []
-        while found.hasNext():
-            path = found.next().getPath()
-            if path.getName()[0] not in "_.":
-                names.append(path.toString()[len(root) :])
-        return sorted(names)
+        names = [status.getPath().toString()[len(root) :] for status in self._files(folder)]
+        return sorted(name for name in names if name.rpartition("/")[2][0] not in "_.")
 
     def fingerprint(self, path: str) -> str:
         """A name for the present state of a file or folder: its files with their sizes and times."""
-        found, state = self._fs.listFiles(self._path(path), True), []
-        while found.hasNext():
-            file = found.next()
-            state.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        state = [f"{file.getPath()} {file.getLen()} {file.getModificationTime()}" for file in self._files(path)]
         return hashlib.sha256("\n".join(sorted(state)).encode()).hexdigest()[:16]
 
     def move_data_files(self, source: str, target: str) -> int:
