@@ -129,6 +129,24 @@ def _replace_months(spark: SparkSession, table: str, path: str, months: set[tupl
     catalog.drop_partitions(spark, table, gone)
 
 
+def rewrite_months(spark: SparkSession, tables: LakeTables, rows: DataFrame, touched: DataFrame, root: str) -> int:
+    """Let the ``touched`` months hold just ``rows`` in all three tables; returns the number of months.
+
+    The new files go to new folders under ``root``. The old ones are no longer part of any table.
+    """
+    months = {tuple(row) for row in touched.collect()}
+    if not months:
+        return 0
+    mart_io.write_raw(rows, f"{root}/raw")
+    # The summaries come from the rewritten months alone.
+    left = mart_io.with_empty_labels(spark.read.schema(schemas.RAW).parquet(f"{root}/raw"), mart_io.MONTHLY_PARTITIONS)
+    mart_io.write_daily(marts.longest_per_day(left), f"{root}/daily", fresh=True)
+    mart_io.write_monthly(marts.duration_per_month(left), f"{root}/monthly", fresh=True)
+    for table, name in ((tables.raw, "raw"), (tables.daily, "daily"), (tables.monthly, "monthly")):
+        _replace_months(spark, table, f"{root}/{name}", months)
+    return len(months)
+
+
 def remove_artist(spark: SparkSession, tables: LakeTables, artist: str, root: str) -> DataFrame:
     """Remove an artist's rows from the raw table and refresh both summaries.
 
@@ -141,16 +159,8 @@ def remove_artist(spark: SparkSession, tables: LakeTables, artist: str, root: st
     theirs = F.col("artist").eqNullSafe(F.lit(artist))
     counts = rows.groupBy("year", "month").agg(F.count_if(theirs).alias("n_removed"), F.count_if(~theirs).alias("n_kept")).checkpoint()
     touched = counts.where("n_removed > 0").select("year", "month")
-    months = {tuple(row) for row in touched.collect()}
-    if not months:
-        return counts
-    mart_io.write_raw(rows.join(touched, ["year", "month"], "left_semi").where(~theirs), f"{root}/raw")
-    # The summaries come from the rewritten months alone.
-    left = mart_io.with_empty_labels(spark.read.schema(schemas.RAW).parquet(f"{root}/raw"), mart_io.MONTHLY_PARTITIONS)
-    mart_io.write_daily(marts.longest_per_day(left), f"{root}/daily", fresh=True)
-    mart_io.write_monthly(marts.duration_per_month(left), f"{root}/monthly", fresh=True)
-    for table, name in ((tables.raw, "raw"), (tables.daily, "daily"), (tables.monthly, "monthly")):
-        _replace_months(spark, table, f"{root}/{name}", months)
+    left = rows.join(touched, ["year", "month"], "left_semi").where(~theirs)
+    rewrite_months(spark, tables, left, touched, root)
     return counts
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators import payload
+from tracklake.operators import payload, recordings
 from tracklake.session import new_work_dir, read_table
 
 
@@ -86,5 +86,10 @@ def duplicate_source_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return payload.duplicate_tracks(_source(spark, folder))
 
 
+def same_recordings(spark: SparkSession, folder: str, tolerance_seconds: float = 2.0) -> DataFrame:
+    """The recording behind every track id, so that rankings can count each recording once."""
+    return recordings.same_recordings(_source(spark, folder), tolerance_seconds)
+
+
 def first_n_rows(spark: SparkSession, folder: str, n: int = 10000) -> DataFrame:
     return payload.first_rows(_source(spark, folder), n)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tracklake import schemas
 from tracklake.functions import numbers
-from tracklake.operators import delivery, envelopes, sketches
-from tracklake.session import new_work_dir, read_table, table_path
+from tracklake.operators import audit, delivery, envelopes, sketches
+from tracklake.session import new_work_dir, read_table, stored, table_path
 from tracklake.sources.files import stream_parquet
 from tracklake.streaming import aggregates, daily, deliver
 from tracklake.streaming.sinks import read_latest, run_available
@@ -147,6 +147,21 @@ def producer_retry_report(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.producer_retries(read_table(spark, folder, "track_messages"))
 
 
+def publish_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the stream and count, per producer run, the records that reached the raw table once.
+
+    The records to send again are written to the job's folder, one row each.
+    """
+    root = new_work_dir(spark, "publish-audit")
+    folders = deliver.LakeFolders(f"{root}/lake")
+    deliver.deliver(spark, _messages_path(folder), folders)
+    runs = read_table(spark, folder, "publish_runs").select("run_id", "n_records").distinct()
+    origins = read_table(spark, folder, "message_origins")
+    records = stored(audit.record_lines(runs, origins, deliver.delivery_outcomes(spark, folders)), "run-records")
+    audit.to_send_again(records).write.parquet(f"{root}/send_again")
+    return audit.audit_runs(runs, records)
+
+
 def transform_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.transform_records(read_table(spark, folder, "envelope_batches"))
 

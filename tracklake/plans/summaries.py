@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake import schemas
-from tracklake.operators import marts, sketches
+from tracklake.operators import marts, related, sketches
 from tracklake.plans import catalog
 from tracklake.plans import marts as mart_io
 from tracklake.session import new_work_dir, read_table, table_path
@@ -124,6 +124,11 @@ def genre_duration_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return marts.genre_minutes_by_month(_raw(spark, folder))
 
 
+def related_artists(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every artist, the artists with the most similar genres."""
+    return related.related_artists(_raw(spark, folder), k)
+
+
 def monthly_duration_share(spark: SparkSession, folder: str) -> DataFrame:
     return marts.month_share_of_year(_raw(spark, folder))
 
