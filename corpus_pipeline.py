@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm import packing, phrase_index, quality_rank, quality_rules, set_join
-from tracklake.llm.storage import stored
-from tracklake.session import read_table
+from tracklake.session import read_table, stored
 
 #: The column with the rows' own keys.
 ROW = "_row"
