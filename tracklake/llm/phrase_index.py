@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm import words
-from tracklake.llm.storage import bitmap, in_bitmap, stored
+from tracklake.llm.storage import bitmap, in_bitmap
+from tracklake.session import stored
 
 
 def _item_words(items: DataFrame, item: str, text: str) -> DataFrame:

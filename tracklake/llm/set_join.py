@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm import words
-from tracklake.llm.components import connected
-from tracklake.llm.storage import likely_members, places, stored, tally
+from tracklake.llm.storage import likely_members, places, tally
+from tracklake.operators.components import connected
+from tracklake.session import stored
 
 _GROWTH = 1.35
 _SPARE = 16

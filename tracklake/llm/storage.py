@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and bitmaps and counters of fixed size."""
+"""Bitmaps and counters of fixed size."""
 
 from __future__ import annotations
 
@@ -6,19 +6,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.session import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    Cuts the lineage: lost executors cost no recomputation of earlier steps,
-    and several readers see the same rows.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def _bitmap_words(hashes: DataFrame, column: Column, bits: int) -> DataFrame:
     """(word, bits): the words of a bitmap of 64-bit hashes that have a bit set."""

@@ -28,9 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.llm.storage import stored
 from tracklake.llm.token_ids import task_tokenizer
-from tracklake.session import new_work_dir
+from tracklake.session import new_work_dir, stored
 
 _MAGIC = b"DACIDS01"
 #: 64-bit words of a bitmap for each count in its directory.
