@@ -113,6 +113,13 @@ def test_linked_sets_share_a_segment_key():
             assert np.intersect1d(set_join.segment_keys(grams, 80), set_join.segment_keys(other, 80)).size
 
 
+def test_buckets_of_the_same_sets_are_kept_once(spark):
+    held = {key: (1, 2) for key in range(50)} | {key: (1, 2, 3) for key in range(50, 53)} | {60: (4, 5)}
+    shared = spark.createDataFrame([(key, node) for key, nodes in held.items() for node in nodes], "key long, node long").repartition(4)
+    got = sorted(tuple(r) for r in set_join._merged(shared).select("node", "held", "keys").collect())
+    assert got == [(1, 2, 50), (1, 3, 3), (2, 2, 50), (2, 3, 3), (3, 3, 3), (4, 2, 1), (5, 2, 1)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 4)]
     found = collections.defaultdict(set)

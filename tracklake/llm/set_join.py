@@ -34,7 +34,8 @@ from tracklake.operators.components import connected
 from tracklake.session import stored
 
 _GROWTH = 1.35
-_SPARE = 16
+#: One segment in so many is spare. Few segments left are then small enough to be equal by a common passage alone.
+_SPARE = 4
 
 
 @dataclass(frozen=True)
@@ -189,6 +190,19 @@ def _key_batch(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatc
     return pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"])
 
 
+def _merged(shared: DataFrame) -> DataFrame:
+    """(bucket, node, held, keys): buckets of the same sets as one, with their size and number.
+
+    Near copies have most of their keys in common, so this leaves few rows of the
+    distinct (key, node) in ``shared``.
+    """
+    bucket = Window.partitionBy("key")
+    named = shared.select(
+        F.bit_xor(F.xxhash64("node")).over(bucket).alias("bucket"), "node", F.count("*").over(bucket).alias("held")
+    )
+    return named.groupBy("bucket", "node").agg(F.max("held").alias("held"), F.count("*").alias("keys"))
+
+
 def _near_enough(percent: int):
     """Whether two sets' sizes and parities allow a link; never refuses a linked pair."""
 
@@ -279,14 +293,15 @@ def differences(grams: np.ndarray, hub: np.ndarray, percent: int) -> Differences
 def _stars(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``pairs`` of sets (a) and hubs (b) with ``linked`` and, where others are near, their differences."""
 
+    kinds = (pa.bool_(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.int32())
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for a, b, others in zip(gram_sets(batch.column(3), size), gram_sets(batch.column(4), size), batch.column(2).to_pylist()):
-                d = differences(a, b, percent)
-                rows.append((d.linked, len(a), *((d.own.view(np.int64), d.gone.view(np.int64), d.first, d.last) if others else [None] * 4)))
-            if rows:
-                kinds = (pa.bool_(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.int32())
+        for whole in batches:
+            for at in range(0, len(whole), 500):
+                batch, rows = whole.slice(at, 500), []
+                for a, b, others in zip(gram_sets(batch.column(3), size), gram_sets(batch.column(4), size), batch.column(2).to_pylist()):
+                    d = differences(a, b, percent)
+                    rows.append((d.linked, len(a), *((d.own.view(np.int64), d.gone.view(np.int64), d.first, d.last) if others else [None] * 4)))
                 yield pa.record_batch(
                     [*batch.columns[:2], *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
                     ["a", "b", "linked", "n", "own", "gone", "first", "last"],
@@ -383,17 +398,17 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         "nodes",
     )
     bucket = Window.partitionBy("key")
-    shared = stored(
+    shared = (
         _keys(docs.where("doc is not null"), size, percent)
         .select("key", "node", F.min("node").over(bucket).alias("first"), F.max("node").over(bucket).alias("last"))
         .where("first < last")
         .select("key", "node")
-        .distinct(),
-        "buckets",
+        .distinct()
     )
+    sized = stored(_merged(shared), "buckets")
     # The set with the most company is the likeliest origin of its near copies, so it differs least from each.
-    sized = shared.withColumn("held", F.count("*").over(bucket))
-    company = sized.groupBy("node").agg(F.sum("held").alias("company"))
+    bucket = Window.partitionBy("bucket")
+    company = sized.groupBy("node").agg(F.sum(F.col("held") * F.col("keys")).alias("company"))
     met = stored(
         sized.join(company, "node").withColumn("hub", F.max(F.struct("company", "node")).over(bucket)), "buckets"
     )

@@ -2,8 +2,8 @@
 
 The texts of a column lie in one buffer, so words, their 64-bit hashes and
 their shingles come from a few NumPy passes over its bytes, without a Python
-loop over words. Slices of a few megabytes bound the memory of a task; only a
-single longer text makes a slice of its own.
+loop over words. Slices of a quarter of a megabyte bound the memory of a task;
+only a single longer text makes a slice of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _SHINGLE = 0xD6E8FEB86659FD93
 
