@@ -171,6 +171,23 @@ def test_learnt_models_separate_held_out_documents(spark, tiny):
     assert np.mean([(r["toxicity"] >= 0.3) == (r["toxic"] == 1) for r in rows]) > 0.85
 
 
+def test_ranking_learns_from_every_labelled_document(spark):
+    draw = np.random.default_rng(3)
+    bad = draw.random(12_000) < 0.3
+    texts = [" ".join(("#" if draw.random() < (0.6 if b else 0.2) else "") + "w" * draw.integers(1, 9) for _ in range(12)) for b in bad]
+    rows = [(i, text, int(not b)) for i, (text, b) in enumerate(zip(texts, bad))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    ranking = quality_rank.learn_ranking(table.drop("quality"), table.drop("text"))
+    measures = np.concatenate([quality_rank.document_measures(part) for part in words.slices(pa.array(texts))])
+    scores = measures @ ranking.weights
+    # As many documents lie below the cut as are bad, apart from equal scores at the cut.
+    assert abs(ranking.cut - np.sort(scores)[bad.sum() - 1 : bad.sum() + 1].mean()) < 1e-9
+    # At the best weights the mean slope over all pairs balances the penalty.
+    wrong = 1 / (1 + np.exp(scores[~bad][:, None] - scores[bad]))
+    slope = (wrong.sum(axis=1) @ measures[~bad] - wrong.sum(axis=0) @ measures[bad]) / wrong.size
+    assert np.abs(slope - 1e-3 * ranking.weights).max() < 2e-4
+
+
 def test_disguised_words_are_restored(spark):
     # Made-up text that teaches the letter model a few rude words.
     docs = spark.createDataFrame([("the idiot and the moron took the trash out " * 50,)], "text string")
