@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` run in order, each on what the one before kept; ``run`` writes every
-stage's result to the shared folder and reads it back for the next.
+stage's result to the shared folder and reads it back for the next. Stages bound
+the batches in which the session hands whole texts to Python.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm import packing, phrase_index, quality_rank, quality_rules, set_join
-from tracklake.session import read_table, stored
+from tracklake.session import bound_batches, read_table, stored
 
 #: The column with the rows' own keys.
 ROW = "_row"
@@ -20,12 +21,14 @@ ROW = "_row"
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality ranking takes for good ones."""
+    bound_batches(spark)
     ranking = quality_rank.learn_ranking(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return quality_rank.score_quality(docs, ranking).where("quality_score >= 0.5").select(docs.columns)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with enough words, little repetition and mostly content lines."""
+    bound_batches(spark)
     field = quality_rules.learn_field(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return quality_rules.apply_rules(docs, field).where("kept").select(docs.columns)
 
@@ -42,6 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     repeated rows one stays, and rows without an id only where no copy has one.
     Texts without words have no copies.
     """
+    bound_batches(spark)
     rows = _numbered(docs)
     groups = set_join.near_copies(rows, key=ROW, size=5, percent=80).select(ROW, "component")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col(ROW).alias("row"))
@@ -51,6 +55,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a ten-word phrase of a benchmark item; each row is judged by its own text."""
+    bound_batches(spark)
     rows = _numbered(docs)
     _, matches = phrase_index.find_items(rows, read_table(spark, sf_dir, "benchmark"), key=ROW)
     hit = matches.where("kind = 'phrase'").select(F.col("doc").alias(ROW)).distinct()
@@ -63,6 +68,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The tokenizer file lies in the folder that the environment variable
     ``TOKENIZER_DIR`` names.
     """
+    bound_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
